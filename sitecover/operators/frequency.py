@@ -178,14 +178,21 @@ def dense_daily_rows(visits: DataFrame, detections: DataFrame, items: DataFrame,
         lambda e: F.struct(_position(e["key"], edge),
                            e["value"] * F.try_element_at(F.col("texts_at"),
                                                          _position(e["key"], edge)))))
-    per_day = joined.select(
-        "locality_id", "common_name", "detected_on", weighted.alias("weighted"),
-        F.explode("days").alias("d"))
+    # Expressions next to a generator are evaluated per generated row, so the
+    # per-pair map is built in its own projection first.  The arrays are never
+    # empty (collect_list of at least one row), so explode_outer gives the same
+    # rows as explode; it avoids the inferred ``size(days) > 0`` filter, which
+    # would re-evaluate the higher-order expressions that build ``days``.
+    per_pair = joined.select("locality_id", "common_name", "detected_on",
+                             weighted.alias("weighted"), "days")
+    per_day = per_pair.select(
+        "locality_id", "common_name", "detected_on", "weighted",
+        F.explode_outer("days").alias("d"))
     per_text = per_day.select(
         "locality_id", "common_name", "detected_on", "weighted",
         F.col("d.day_of_year").alias("day_of_year"),
         F.col("d.rolling_checklists").alias("rolling_checklists"),
-        F.explode("d.by_text").alias("t"))
+        F.explode_outer("d.by_text").alias("t"))
     day = F.col("day_of_year")
     return per_text.select(
         F.col("t.locality").alias("locality"), "locality_id", "day_of_year", "common_name",
@@ -231,9 +238,13 @@ def rolling_frequency(rolling: DataFrame) -> DataFrame:
 def frequency_steps(dedup: DataFrame):
     """The intermediate tables of the build from deduplicated rows.
 
-    Returns (years, kept rows, visits, detections, kept items).
+    Returns (years, kept rows, visits, detections, kept items).  The five
+    input columns are checkpointed once (a reliable write to the session's
+    checkpoint folder): every later branch reads them, and without the
+    checkpoint each branch would prune its own columns and rescan the log and
+    redo the party shuffle.
     """
-    rows = dedup.select(*FREQUENCY_INPUT_COLUMNS)
+    rows = dedup.select(*FREQUENCY_INPUT_COLUMNS).checkpoint(eager=True)
     years = years_per_site_item(rows)
     kept = drop_rare_items(rows, years)
     visits = daily_visit_counts(kept)
