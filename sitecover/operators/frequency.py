@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecover.functions.stats import rolling_ratio, wilson_lower_bound
+from sitecover.session import materialize
 
 FREQUENCY_COLUMNS = ["locality", "locality_id", "day_of_year", "common_name",
                      "rolling_detections", "rolling_checklists", "rolling_freq",
@@ -239,12 +240,11 @@ def frequency_steps(dedup: DataFrame):
     """The intermediate tables of the build from deduplicated rows.
 
     Returns (years, kept rows, visits, detections, kept items).  The five
-    input columns are checkpointed once (a reliable write to the session's
-    checkpoint folder): every later branch reads them, and without the
-    checkpoint each branch would prune its own columns and rescan the log and
-    redo the party shuffle.
+    input columns are written once under the session's checkpoint folder:
+    every later branch reads them, and without that each branch would prune
+    its own columns, rescan the log and redo the party shuffle.
     """
-    rows = dedup.select(*FREQUENCY_INPUT_COLUMNS).checkpoint(eager=True)
+    rows, _ = materialize(dedup.select(*FREQUENCY_INPUT_COLUMNS), "dedup-rows")
     years = years_per_site_item(rows)
     kept = drop_rare_items(rows, years)
     visits = daily_visit_counts(kept)

@@ -126,7 +126,7 @@ def plan_trips(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
                seen: DataFrame) -> TripPlan:
     """Matrix (checkpointed, partitioned by request and site) and greedy choice."""
     matrix = coverage.prepare_matrix(build_matrix(freq, site_dim, requests, seen))
-    chosen = coverage.greedy_select(matrix, request_limits(requests), prepared=True)
+    chosen = coverage.greedy_select(matrix, request_limits(requests))
     return TripPlan(requests, matrix, chosen, site_dim)
 
 

@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 
 from sitecover.operators import coverage, report
 from sitecover.plans import trips
@@ -39,11 +40,18 @@ def brute_greedy(p: np.ndarray, ids: list[int], k: int):
     return chosen, gains, miss
 
 
-def test_worked_example(spark):
+# Both execution paths: one task per small request, and the distributed loop.
+PATHS = pytest.mark.parametrize("local_cells", [coverage.LOCAL_GROUP_CELLS, 0],
+                                ids=["single-task", "distributed"])
+
+
+@PATHS
+def test_worked_example(spark, local_cells):
     cells = {(1, 1, "a"): 0.5, (1, 1, "b"): 0.4, (1, 2, "a"): 0.6, (1, 2, "b"): 0.1,
              (1, 3, "b"): 0.5}
     m = _matrix(spark, cells)
-    chosen = coverage.greedy_select(m, _limits(spark, {1: 3})).orderBy("rank").collect()
+    chosen = coverage.greedy_select(m, _limits(spark, {1: 3}), local_cells=local_cells
+                                    ).orderBy("rank").collect()
     assert [r.locality_id for r in chosen] == [1, 2, 3]
     assert np.allclose([r.marginal_gain for r in chosen], [0.9, 0.36, 0.27])
     miss = {r.common_name: r.miss for r in coverage.miss_probabilities(m, coverage.greedy_select(
@@ -51,34 +59,41 @@ def test_worked_example(spark):
     assert np.isclose(1 - miss["a"], 0.80) and np.isclose(1 - miss["b"], 0.73)
 
 
-def test_k_zero_and_k_above_sites(spark):
+@PATHS
+def test_k_zero_and_k_above_sites(spark, local_cells):
     cells = {(1, 1, "a"): 0.5, (1, 2, "a"): 0.5, (2, 1, "a"): 0.5, (2, 2, "b"): 0.2}
     m = _matrix(spark, cells)
-    rows = coverage.greedy_select(m, _limits(spark, {1: 0, 2: 50})).collect()
+    rows = coverage.greedy_select(m, _limits(spark, {1: 0, 2: 50}), local_cells=local_cells).collect()
     assert {r.request_id for r in rows} == {2}
     assert sorted(r.locality_id for r in rows) == [1, 2]
 
 
-def test_tie_goes_to_lowest_site(spark):
+@PATHS
+def test_tie_goes_to_lowest_site(spark, local_cells):
     cells = {(1, 7, "a"): 0.3, (1, 5, "b"): 0.3, (1, 9, "c"): 0.3}
-    rows = coverage.greedy_select(_matrix(spark, cells), _limits(spark, {1: 1})).collect()
+    rows = coverage.greedy_select(_matrix(spark, cells), _limits(spark, {1: 1}),
+                                  local_cells=local_cells).collect()
     assert [r.locality_id for r in rows] == [5]
 
 
-def test_certain_item_stops_counting(spark):
+@PATHS
+def test_certain_item_stops_counting(spark, local_cells):
     cells = {(1, 1, "a"): 1.0, (1, 2, "a"): 0.9}
     m = _matrix(spark, cells)
-    rows = coverage.greedy_select(m, _limits(spark, {1: 5})).collect()
+    rows = coverage.greedy_select(m, _limits(spark, {1: 5}), local_cells=local_cells).collect()
     assert [r.locality_id for r in rows] == [1]  # site 2 adds 0 afterwards, so selection stops
     combined = coverage.combined_probabilities(coverage.miss_probabilities(
         m, coverage.greedy_select(m, _limits(spark, {1: 5})))).collect()
     assert [(r.common_name, r.probability) for r in combined] == [("a", 1.0)]
 
 
-def test_greedy_matches_brute_force_on_tables(spark, sf001):
+@PATHS
+def test_greedy_matches_brute_force_on_tables(spark, sf001, local_cells):
     plan = trips._plan(spark, sf001)
     matrix = plan.matrix.toPandas()
-    chosen = plan.chosen.toPandas()
+    chosen = coverage.greedy_select(
+        plan.matrix, trips.request_limits(trips._requests(spark, sf001)),
+        local_cells=local_cells).toPandas()
     ks = {r.request_id: (5 if r.k is None else r.k)
           for r in trips._requests(spark, sf001).collect()}
     for req, k in ks.items():
@@ -96,11 +111,13 @@ def test_greedy_matches_brute_force_on_tables(spark, sf001):
         assert all(a >= b - 1e-12 for a, b in zip(gains, gains[1:]))
 
 
-def test_greedy_within_bound_of_optimum(spark):
+@PATHS
+def test_greedy_within_bound_of_optimum(spark, local_cells):
     rng = np.random.default_rng(7)
     p = rng.uniform(0, 0.6, size=(7, 5)) * (rng.uniform(size=(7, 5)) > 0.4)
     cells = {(1, s + 1, f"i{j}"): float(p[s, j]) for s in range(7) for j in range(5)}
-    rows = coverage.greedy_select(_matrix(spark, cells), _limits(spark, {1: 3})).collect()
+    rows = coverage.greedy_select(_matrix(spark, cells), _limits(spark, {1: 3}),
+                                  local_cells=local_cells).collect()
     greedy_total = sum(r.marginal_gain for r in rows)
     best = max(float(np.sum(1 - np.prod(1 - p[list(c)], axis=0)))
                for c in itertools.combinations(range(7), 3))
