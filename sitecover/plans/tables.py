@@ -2,7 +2,7 @@
 
 Layout of a build folder (all Parquet, each replaced as a whole on rerun):
 
-``staged``             typed, filtered log rows
+``staged``             typed, filtered log rows, one partition per release
 ``deduplicated``       staged rows without party copies
 ``quarantine``         raw rows whose numeric or flag text cannot be read
 ``rolling_frequency``  the frequency table, partitioned by ``site_bucket``
@@ -47,7 +47,7 @@ class BuildResult:
 
 
 def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
-                        edge: str = "reference") -> BuildResult:
+                        edge: str = "reference", release_id: str = "base") -> BuildResult:
     """Build every table of the frequency build from raw log rows into ``folder``.
 
     Rows whose checked text cannot be converted go to ``quarantine`` and the
@@ -59,9 +59,9 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
     raw = log.observe(ingest, F.count(F.lit(1)).alias("rows_read"))
     write_table(staging.validation_failures(log), f"{folder}/quarantine")
     write_table(staging.stage_observations(staging.rows_passing_validation(raw)),
-                f"{folder}/staged")
+                f"{folder}/staged/release={release_id}")
     rows_read = int(ingest.get["rows_read"])
-    staged = spark.read.parquet(f"{folder}/staged")
+    staged = spark.read.parquet(f"{folder}/staged").drop("release")
     write_table(dedup.party_dedup(staged), f"{folder}/deduplicated")
     deduped = spark.read.parquet(f"{folder}/deduplicated")
     write_table(sites.site_dimension(deduped.select(*sites.SITE_INPUT_COLUMNS)), f"{folder}/sites")
