@@ -163,3 +163,16 @@ def approx_items_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_items_per_site(kept)
 
 
+
+
+LEARNED_INPUT_COLUMNS = frequency.FREQUENCY_INPUT_COLUMNS + ["duration_minutes", "observation_type"]
+
+
+def learned_detection_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-based detection probability per site, item and visited day at a reference effort."""
+    from sitecover.operators import learned
+    dedup_rows = deduplicated(spark, data_dir, LEARNED_INPUT_COLUMNS)
+    years = frequency.years_per_site_item(dedup_rows.select(*frequency.FREQUENCY_INPUT_COLUMNS))
+    kept = frequency.drop_rare_items(dedup_rows, years)
+    return learned.learned_detection_probability(
+        kept, frequency.kept_site_items(years), frequency.daily_visit_counts(kept))

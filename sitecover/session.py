@@ -60,14 +60,12 @@ def materialize(df, label: str):
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Cuts the lineage in a single job (``Dataset.checkpoint`` computes its input
-    twice unless it is cached) and counts the rows in the same job.  Returns
-    ``(DataFrame, rows)``.  The folder is new for every call.
+    twice unless it is cached).  The row count comes from the written files'
+    footers, not from recomputing ``df``.  Returns ``(DataFrame, rows)``.  The
+    folder is new for every call.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    seen = Observation(f"rows_{label}_{uuid.uuid4().hex[:8]}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), int(seen.get["rows"])
+    df.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    return written, written.count()
