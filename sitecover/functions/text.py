@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 # Decimal number text: optional sign, digits with an optional fraction, an
 # optional exponent; surrounding white space allowed.
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-_INT_MIN, _INT_MAX = -2147483648, 2147483647
+# Accepted flag texts (after trimming and lower-casing) and their values.
+FLAG_VALUES = {"true": True, "t": True, "1": True, "false": False, "f": False, "0": False}
+
+
+def _flag_map() -> Column:
+    return F.create_map(*[F.lit(x) for pair in FLAG_VALUES.items() for x in pair])
 
 
 def _col(c) -> Column:
@@ -40,8 +45,7 @@ def decimal_text_to_int(c) -> Column:
 
     'X' and other text give NULL, as do values outside the INT range.
     """
-    d = F.round(decimal_text_to_double(c))
-    return F.when(d.between(_INT_MIN, _INT_MAX), d.cast("int"))
+    return F.round(decimal_text_to_double(c)).try_cast("int")
 
 
 def whole_text_to_int(c) -> Column:
@@ -51,9 +55,7 @@ def whole_text_to_int(c) -> Column:
 
 def flag_to_boolean(c) -> Column:
     """'true'/'t'/'1' -> true, 'false'/'f'/'0' -> false (any case, trimmed), else NULL."""
-    v = F.lower(F.trim(_col(c)))
-    return (F.when(v.isin("true", "t", "1"), F.lit(True))
-            .when(v.isin("false", "f", "0"), F.lit(False)))
+    return F.try_element_at(_flag_map(), F.lower(F.trim(_col(c))))
 
 
 def strict_date(c) -> Column:
@@ -64,13 +66,8 @@ def strict_date(c) -> Column:
 
 def hms_to_seconds(c) -> Column:
     """'HH:MM:SS' text as seconds after midnight; NULL when malformed."""
-    c = _col(c)
-    pattern = r"^(\d{1,2}):(\d{2}):(\d{2})$"
-    h = F.regexp_extract(c, pattern, 1).try_cast("int")
-    m = F.regexp_extract(c, pattern, 2).try_cast("int")
-    s = F.regexp_extract(c, pattern, 3).try_cast("int")
-    ok = c.rlike(pattern) & (h < 24) & (m < 60) & (s < 60)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    ts = F.try_to_timestamp(_col(c), F.lit("H:mm:ss"))
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("int")
 
 
 def twelve_hour_to_seconds(c) -> Column:
