@@ -239,17 +239,21 @@ def rolling_frequency(rolling: DataFrame) -> DataFrame:
 def frequency_steps(dedup: DataFrame):
     """The intermediate tables of the build from deduplicated rows.
 
-    Returns (years, kept rows, visits, detections, kept items).  The five
-    input columns are written once under the session's checkpoint folder:
-    every later branch reads them, and without that each branch would prune
-    its own columns, rescan the log and redo the party shuffle.
+    Returns (years, kept rows, visits, detections, kept items).  Three tables
+    are written once under the session's checkpoint folder because several
+    branches read them and each branch would otherwise prune its own columns
+    and recompute them: the five input columns (else the log is rescanned and
+    the party shuffle redone), the kept (site, item) pairs, and the kept rows
+    (else the stray semi-join runs once per count).
     """
     rows, _ = materialize(dedup.select(*FREQUENCY_INPUT_COLUMNS), "dedup-rows")
     years = years_per_site_item(rows)
-    kept = drop_rare_items(rows, years)
+    items, _ = materialize(kept_site_items(years), "kept-items")
+    kept, _ = materialize(
+        rows.join(items, ["locality_id", "common_name"], "left_semi").select(*rows.columns),
+        "kept-rows")
     visits = daily_visit_counts(kept)
     detections = daily_detection_counts(kept)
-    items = kept_site_items(years)
     return years, kept, visits, detections, items
 
 
