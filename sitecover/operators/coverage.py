@@ -141,11 +141,14 @@ def greedy_select(matrix: DataFrame, limits: DataFrame, groups: Sequence[str] =
     limits = limits.select(*groups, F.col("k").cast("int").alias("k")).filter(F.col("k") > 0)
     if max_steps is not None:
         limits = limits.withColumn("k", F.least("k", F.lit(max_steps)))
-    sizes = matrix.groupBy(*groups).agg(F.count(F.lit(1)).alias("_cells"))
+    sizes, _ = materialize(matrix.groupBy(*groups).agg(F.count(F.lit(1)).alias("_cells")),
+                           "group-sizes")
     small = sizes.filter(F.col("_cells") <= local_cells).select(*groups)
     large = sizes.filter(F.col("_cells") > local_cells).select(*groups)
     local = _local_greedy(matrix.join(small, groups, "left_semi"), limits, groups)
     local, _ = materialize(local, "chosen-local")
+    if large.count() == 0:
+        return local
     distributed = greedy_select_distributed(
         matrix.join(large, groups, "left_semi"), limits.join(large, groups, "left_semi"),
         groups, max_steps)

@@ -176,3 +176,19 @@ def learned_detection_probability(spark: SparkSession, data_dir: str) -> DataFra
     kept = frequency.drop_rare_items(dedup_rows, years)
     return learned.learned_detection_probability(
         kept, frequency.kept_site_items(years), frequency.daily_visit_counts(kept))
+
+
+TRIP_INPUT_COLUMNS = list(dict.fromkeys(frequency.FREQUENCY_INPUT_COLUMNS
+                                        + sites.SITE_INPUT_COLUMNS))
+
+
+def frequency_and_sites(spark: SparkSession, data_dir: str, edge: str = "reference"):
+    """The frequency table and site dimension from one pass of staging and party dedup.
+
+    The deduplicated rows (only the columns both need) are written once and
+    both tables derive from them.
+    """
+    from sitecover.session import materialize
+    rows, _ = materialize(deduplicated(spark, data_dir, TRIP_INPUT_COLUMNS), "dedup-trip-rows")
+    freq = frequency.frequencies_from_dedup(rows, edge)
+    return freq, sites.site_dimension(rows.select(*sites.SITE_INPUT_COLUMNS))

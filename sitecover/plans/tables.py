@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitecover.operators import candidates, coverage, dedup, frequency, report, sites, staging
+from sitecover.session import materialize
 from sitecover.sources.files import write_table
 
 SITE_BUCKETS = 64
@@ -124,7 +125,8 @@ def build_matrix(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
 
 def plan_trips(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
                seen: DataFrame) -> TripPlan:
-    """Matrix (checkpointed, partitioned by request and site) and greedy choice."""
+    """Matrix and site dimension written once, then the greedy choice."""
+    site_dim, _ = materialize(site_dim, "sites")
     matrix = coverage.prepare_matrix(build_matrix(freq, site_dim, requests, seen))
     chosen = coverage.greedy_select(matrix, request_limits(requests))
     return TripPlan(requests, matrix, chosen, site_dim)
@@ -134,9 +136,10 @@ def run_trip_optimize(spark: SparkSession, build_folder: str, requests: DataFram
                       seen: DataFrame, out_folder: str) -> TripPlan:
     """Answer a batch of requests from a stored build; write the answer tables.
 
-    Writes ``trip_sites``, ``trip_targets``, ``trip_combined`` and
-    ``trip_summary`` under ``out_folder``, each replaced as a whole, so a
-    rerun after a stop yields the same tables.
+    Writes ``trip_sites``, ``trip_targets``, ``trip_combined``,
+    ``trip_summary`` (Parquet) and ``trip_reports`` (text, one JSON document
+    per request and line) under ``out_folder``, each replaced as a whole, so
+    a rerun after a stop yields the same tables.
     """
     freq = read_frequency_table(spark, f"{build_folder}/rolling_frequency")
     site_dim = spark.read.parquet(f"{build_folder}/sites")
@@ -145,4 +148,5 @@ def run_trip_optimize(spark: SparkSession, build_folder: str, requests: DataFram
     write_table(plan.targets, f"{out_folder}/trip_targets")
     write_table(plan.combined, f"{out_folder}/trip_combined")
     write_table(plan.summary, f"{out_folder}/trip_summary")
+    plan.report.select("report").write.mode("overwrite").text(f"{out_folder}/trip_reports")
     return plan

@@ -28,13 +28,14 @@ def _seen(spark, data_dir):
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_matrix(build.frequency_build(spark, data_dir), build.site_dimension(spark, data_dir),
-                        _requests(spark, data_dir), _seen(spark, data_dir))
+    freq, site_dim = build.frequency_and_sites(spark, data_dir)
+    return build_matrix(freq, site_dim, _requests(spark, data_dir), _seen(spark, data_dir))
 
 
 def _plan(spark: SparkSession, data_dir: str, seen: DataFrame | None = None) -> TripPlan:
-    return plan_trips(build.frequency_build(spark, data_dir), build.site_dimension(spark, data_dir),
-                      _requests(spark, data_dir), seen if seen is not None else _seen(spark, data_dir))
+    freq, site_dim = build.frequency_and_sites(spark, data_dir)
+    return plan_trips(freq, site_dim, _requests(spark, data_dir),
+                      seen if seen is not None else _seen(spark, data_dir))
 
 
 def expand_request_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,8 @@ def unknown_seen_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_round_greedy_sites(spark: SparkSession, data_dir: str, splits: int = 4) -> DataFrame:
     """Greedy within hash splits of the candidates, then greedy over the winners."""
-    matrix = _matrix(spark, data_dir)
+    freq, site_dim = build.frequency_and_sites(spark, data_dir)
+    matrix = coverage.prepare_matrix(build_matrix(freq, site_dim, _requests(spark, data_dir),
+                                                  _seen(spark, data_dir)))
     chosen = coverage.two_round_greedy(matrix, request_limits(_requests(spark, data_dir)), splits)
-    return TripPlan(_requests(spark, data_dir), matrix, chosen,
-                    build.site_dimension(spark, data_dir)).sites
+    return TripPlan(_requests(spark, data_dir), matrix, chosen, site_dim).sites
