@@ -236,7 +236,7 @@ def rolling_frequency(rolling: DataFrame) -> DataFrame:
         wilson_lower_bound(k, n).alias("wilson_lower_bound"))
 
 
-def frequency_steps(dedup: DataFrame):
+def frequency_steps(dedup: DataFrame, written: bool = False):
     """The intermediate tables of the build from deduplicated rows.
 
     Returns (years, kept rows, visits, detections, kept items).  Three tables
@@ -244,9 +244,12 @@ def frequency_steps(dedup: DataFrame):
     branches read them and each branch would otherwise prune its own columns
     and recompute them: the five input columns (else the log is rescanned and
     the party shuffle redone), the kept (site, item) pairs, and the kept rows
-    (else the stray semi-join runs once per count).
+    (else the stray semi-join runs once per count).  ``written``: ``dedup``
+    is already a stored table, so its columns are read directly.
     """
-    rows, _ = materialize(dedup.select(*FREQUENCY_INPUT_COLUMNS), "dedup-rows")
+    rows = dedup.select(*FREQUENCY_INPUT_COLUMNS)
+    if not written:
+        rows, _ = materialize(rows, "dedup-rows")
     years = years_per_site_item(rows)
     items, _ = materialize(kept_site_items(years), "kept-items")
     kept, _ = materialize(
@@ -257,7 +260,8 @@ def frequency_steps(dedup: DataFrame):
     return years, kept, visits, detections, items
 
 
-def frequencies_from_dedup(dedup: DataFrame, edge: str = "reference") -> DataFrame:
+def frequencies_from_dedup(dedup: DataFrame, edge: str = "reference",
+                           written: bool = False) -> DataFrame:
     """Rolling frequency table from party-deduplicated staged rows."""
-    _, _, visits, detections, items = frequency_steps(dedup)
+    _, _, visits, detections, items = frequency_steps(dedup, written)
     return rolling_frequency(rolling_counts(visits, detections, items, edge))

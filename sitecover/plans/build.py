@@ -190,5 +190,5 @@ def frequency_and_sites(spark: SparkSession, data_dir: str, edge: str = "referen
     """
     from sitecover.session import materialize
     rows, _ = materialize(deduplicated(spark, data_dir, TRIP_INPUT_COLUMNS), "dedup-trip-rows")
-    freq = frequency.frequencies_from_dedup(rows, edge)
+    freq = frequency.frequencies_from_dedup(rows, edge, written=True)
     return freq, sites.site_dimension(rows.select(*sites.SITE_INPUT_COLUMNS))

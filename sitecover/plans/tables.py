@@ -66,7 +66,7 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
     write_table(dedup.party_dedup(staged), f"{folder}/deduplicated")
     deduped = spark.read.parquet(f"{folder}/deduplicated")
     write_table(sites.site_dimension(deduped.select(*sites.SITE_INPUT_COLUMNS)), f"{folder}/sites")
-    write_frequency_table(frequency.frequencies_from_dedup(deduped, edge),
+    write_frequency_table(frequency.frequencies_from_dedup(deduped, edge, written=True),
                           f"{folder}/rolling_frequency")
     quarantined = spark.read.parquet(f"{folder}/quarantine").count()
     return BuildResult(rows_read, quarantined, folder)
