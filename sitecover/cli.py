@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("log")
     b.add_argument("folder")
     b.add_argument("--format", choices=["tsv", "parquet"], default="tsv")
-    b.add_argument("--edge", choices=["reference", "circular"], default="reference")
+    b.add_argument("--edge", choices=["year_end", "circular"], default="year_end")
     r = sub.add_parser("refresh")
     r.add_argument("log")
     r.add_argument("folder")

@@ -22,7 +22,7 @@ shuffle of the matrix:
 * the chosen set is checkpointed after each step, which cuts the lineage and
   survives executor loss.
 
-Nothing of the matrix passes through the driver; it only learns how many
+Nothing of the matrix passes through the Spark driver; it only learns how many
 rows the chosen set holds, to stop.
 """
 

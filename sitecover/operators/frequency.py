@@ -98,11 +98,11 @@ def daily_detection_counts(kept: DataFrame) -> DataFrame:
 def _position(day: Column, edge: str) -> Column:
     """Map key of a day: its window position.
 
-    ``reference``: days 1-3 sit at 367-369 (after day 366), every other day at
+    ``year_end``: days 1-3 sit at 367-369 (after day 366), every other day at
     its own number, so days 4-6 do not see the year's end.  ``circular``: the
     day itself, with neighbours taken modulo 366.
     """
-    if edge == "reference":
+    if edge == "year_end":
         return F.when(day <= WINDOW_HALF_WIDTH, day + DAYS_IN_AXIS).otherwise(day)
     if edge == "circular":
         return day
@@ -110,7 +110,7 @@ def _position(day: Column, edge: str) -> Column:
 
 
 def _neighbour(pos: Column, offset: int, edge: str) -> Column:
-    if edge == "reference":
+    if edge == "year_end":
         return pos + F.lit(offset)
     return F.pmod(pos - 1 + F.lit(offset), F.lit(DAYS_IN_AXIS)) + 1
 
@@ -162,7 +162,7 @@ def _item_calendar(detections: DataFrame) -> DataFrame:
 
 
 def dense_daily_rows(visits: DataFrame, detections: DataFrame, items: DataFrame,
-                     edge: str = "reference") -> DataFrame:
+                     edge: str = "year_end") -> DataFrame:
     """Dense rows with daily and rolling counts, generated per (site, item).
 
     Output: locality, locality_id, day_of_year, common_name, total_detections,
@@ -212,10 +212,10 @@ def densify_daily(visits: DataFrame, detections: DataFrame, items: DataFrame) ->
 
 
 def rolling_counts(visits: DataFrame, detections: DataFrame, items: DataFrame,
-                   edge: str = "reference") -> DataFrame:
+                   edge: str = "year_end") -> DataFrame:
     """Seven-day window sums of detections and checklists per (site, item) and day.
 
-    ``edge="reference"`` moves days 1-3 after day 366 (the year's end is seen
+    ``edge="year_end"`` moves days 1-3 after day 366 (the year's end is seen
     from days 1-3, not from days 4-6); ``edge="circular"`` wraps the whole
     366-day axis.
     """
@@ -260,7 +260,7 @@ def frequency_steps(dedup: DataFrame, written: bool = False):
     return years, kept, visits, detections, items
 
 
-def frequencies_from_dedup(dedup: DataFrame, edge: str = "reference",
+def frequencies_from_dedup(dedup: DataFrame, edge: str = "year_end",
                            written: bool = False) -> DataFrame:
     """Rolling frequency table from party-deduplicated staged rows."""
     _, _, visits, detections, items = frequency_steps(dedup, written)

@@ -92,7 +92,7 @@ def densify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.densify_daily(visits, detections, items)
 
 
-def rolling_counts(spark: SparkSession, data_dir: str, edge: str = "reference") -> DataFrame:
+def rolling_counts(spark: SparkSession, data_dir: str, edge: str = "year_end") -> DataFrame:
     """Seven-day window sums per site, item and day."""
     _, _, visits, detections, items = _steps(spark, data_dir)
     return frequency.rolling_counts(visits, detections, items, edge)
@@ -103,7 +103,7 @@ def rolling_counts_circular(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_counts(spark, data_dir, "circular")
 
 
-def frequency_build(spark: SparkSession, data_dir: str, edge: str = "reference") -> DataFrame:
+def frequency_build(spark: SparkSession, data_dir: str, edge: str = "year_end") -> DataFrame:
     """Rolling detection frequency and Wilson lower bound per site, item and day."""
     return frequency.rolling_frequency(rolling_counts(spark, data_dir, edge))
 
@@ -169,7 +169,7 @@ LEARNED_INPUT_COLUMNS = frequency.FREQUENCY_INPUT_COLUMNS + ["duration_minutes",
 
 
 def learned_detection_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-based detection probability per site, item and visited day at a reference effort."""
+    """Model-based detection probability per site, item and visited day at a standard effort."""
     from sitecover.operators import learned
     dedup_rows = deduplicated(spark, data_dir, LEARNED_INPUT_COLUMNS)
     years = frequency.years_per_site_item(dedup_rows.select(*frequency.FREQUENCY_INPUT_COLUMNS))
@@ -182,7 +182,7 @@ TRIP_INPUT_COLUMNS = list(dict.fromkeys(frequency.FREQUENCY_INPUT_COLUMNS
                                         + sites.SITE_INPUT_COLUMNS))
 
 
-def frequency_and_sites(spark: SparkSession, data_dir: str, edge: str = "reference"):
+def frequency_and_sites(spark: SparkSession, data_dir: str, edge: str = "year_end"):
     """The frequency table and site dimension from one pass of staging and party dedup.
 
     The deduplicated rows (only the columns both need) are written once and

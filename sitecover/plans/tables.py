@@ -48,7 +48,7 @@ class BuildResult:
 
 
 def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
-                        edge: str = "reference", release_id: str = "base") -> BuildResult:
+                        edge: str = "year_end", release_id: str = "base") -> BuildResult:
     """Build every table of the frequency build from raw log rows into ``folder``.
 
     Rows whose checked text cannot be converted go to ``quarantine`` and the

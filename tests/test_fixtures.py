@@ -91,7 +91,7 @@ def _daily(spark, days, locality="Site One", site=11, item="Item A", detections=
     return visits, det, items
 
 
-@pytest.mark.parametrize("edge,expected", [("reference", [6, 5, 4, 4, 5, 6, 7]),
+@pytest.mark.parametrize("edge,expected", [("year_end", [6, 5, 4, 4, 5, 6, 7]),
                                            ("circular", [7] * 7)])
 def test_window_edges(spark, edge, expected):
     visits, det, items = _daily(spark, range(1, 367))
