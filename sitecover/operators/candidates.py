@@ -94,10 +94,14 @@ def request_geo_sites(requests: DataFrame, site_dim: DataFrame) -> DataFrame:
 
 
 def _with_request_days(freq: DataFrame, request_days: DataFrame) -> DataFrame:
-    """Frequency rows paired with every request covering their day."""
-    wanted_days = request_days.select("day_of_year").distinct()
-    # At most 366 rows: safe to broadcast in every case.
-    freq = freq.join(F.broadcast(wanted_days), "day_of_year", "left_semi")
+    """Frequency rows paired with every request covering their day.
+
+    The distinct requested days (at most 366 numbers) become an ``IN`` filter
+    that reaches the Parquet scan of a stored table, whose files are sorted
+    by day, so row groups of other days are skipped.
+    """
+    wanted = sorted(r[0] for r in request_days.select("day_of_year").distinct().collect())
+    freq = freq.filter(F.col("day_of_year").isin(wanted))
     if request_days.count() <= BROADCAST_REQUEST_DAYS:
         return freq.join(F.broadcast(request_days), "day_of_year")
     return salted_join(freq, request_days, ["day_of_year"], ["locality_id", "common_name"])
