@@ -132,3 +132,27 @@ def test_summary_totals_match_combined(spark, sf001):
         assert np.isclose(summary[r.request_id], r["sum(probability)"])
     tops = report.top_targets(plan.targets).collect()
     assert all(r.position <= 25 and r.probability >= 0.001 for r in tops)
+
+
+def test_two_round_greedy(spark):
+    rng = np.random.default_rng(3)
+    p = rng.uniform(0, 0.5, size=(12, 6)) * (rng.uniform(size=(12, 6)) > 0.5)
+    cells = {(1, s + 1, f"i{j}"): float(p[s, j]) for s in range(12) for j in range(6)}
+    m, limits = _matrix(spark, cells), _limits(spark, {1: 4})
+    plain = [(r.locality_id, r.marginal_gain) for r in
+             coverage.greedy_select(m, limits).orderBy("rank").collect()]
+    one_split = [(r.locality_id, r.marginal_gain) for r in
+                 coverage.two_round_greedy(m, limits, splits=1).orderBy("rank").collect()]
+    assert [s for s, _ in one_split] == [s for s, _ in plain]
+    four = coverage.two_round_greedy(m, limits, splits=4).orderBy("rank").collect()
+    gains = [r.marginal_gain for r in four]
+    assert 0 < len(four) <= 4 and len({r.locality_id for r in four}) == len(four)
+    assert all(a >= b - 1e-12 for a, b in zip(gains, gains[1:]))
+
+
+def test_pivot_matrix_cells(spark):
+    from sitecover.operators import candidates
+    cells = {(1, 1, "a"): 0.5, (1, 2, "b"): 0.25, (2, 1, "b"): 0.1}
+    wide = {(r.request_id, r.locality_id): (r.a, r.b)
+            for r in candidates.pivot_matrix(_matrix(spark, cells)).collect()}
+    assert wide == {(1, 1): (0.5, 0.0), (1, 2): (0.0, 0.25), (2, 1): (0.0, 0.1)}
