@@ -42,3 +42,20 @@ def test_trip_laws(spark, sf001):
         F.sum(1 - F.col("miss")).alias("total")).collect()}
     for req, rows in by_request.items():
         assert abs(totals[req] - rows[-1].cumulative_expected) < 1e-9
+
+
+def test_estimates_within_ten_percent(spark, sf001):
+    exact = build.daily_visit_counts(spark, sf001)
+    approx = build.approx_daily_visit_counts(spark, sf001)
+    keys = ["locality", "locality_id", "day_of_year"]
+    joined = exact.join(approx, keys, "full_outer")
+    assert joined.filter(F.col("total_checklists").isNull() | F.col("approx_checklists").isNull()
+                         ).count() == 0
+    off = joined.filter(F.abs(F.col("approx_checklists") - F.col("total_checklists"))
+                        > 0.1 * F.col("total_checklists"))
+    assert off.count() == 0
+    _, kept, _, _, _ = build._steps(spark, sf001)
+    items = (kept.filter(F.col("locality_id").isNotNull()).groupBy("locality_id")
+             .agg(F.count_distinct("common_name").alias("n")))
+    est = build.approx_items_per_site(spark, sf001).join(items, "locality_id")
+    assert est.filter(F.abs(F.col("approx_items") - F.col("n")) > 0.1 * F.col("n")).count() == 0
