@@ -2,7 +2,7 @@
 
 Layout of a build folder (all Parquet, each replaced as a whole on rerun):
 
-``staged``             typed, filtered log rows, one partition per release
+``staged``             typed, filtered log rows, partitioned by release and site bucket
 ``deduplicated``       staged rows without party copies
 ``quarantine``         raw rows whose numeric or flag text cannot be read
 ``rolling_frequency``  the frequency table, partitioned by ``site_bucket``
@@ -36,6 +36,17 @@ def write_frequency_table(freq: DataFrame, path: str, only_partitions: bool = Fa
                 only_partitions=only_partitions)
 
 
+def write_staged(staged: DataFrame, path: str) -> None:
+    """Staged rows of one release, partitioned by site bucket for refreshes."""
+    write_table(staged.withColumn("site_bucket", site_bucket()), path,
+                partition_by=["site_bucket"])
+
+
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """All staged rows of a build folder (every release)."""
+    return spark.read.parquet(path).drop("release", "site_bucket")
+
+
 def read_frequency_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*frequency.FREQUENCY_COLUMNS)
 
@@ -59,10 +70,10 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
     ingest = Observation("ingest")
     raw = log.observe(ingest, F.count(F.lit(1)).alias("rows_read"))
     write_table(staging.validation_failures(log), f"{folder}/quarantine")
-    write_table(staging.stage_observations(staging.rows_passing_validation(raw)),
-                f"{folder}/staged/release={release_id}")
+    write_staged(staging.stage_observations(staging.rows_passing_validation(raw)),
+                 f"{folder}/staged/release={release_id}")
     rows_read = int(ingest.get["rows_read"])
-    staged = spark.read.parquet(f"{folder}/staged").drop("release")
+    staged = read_staged(spark, f"{folder}/staged")
     write_table(dedup.party_dedup(staged), f"{folder}/deduplicated")
     deduped = spark.read.parquet(f"{folder}/deduplicated")
     write_table(sites.site_dimension(deduped.select(*sites.SITE_INPUT_COLUMNS)), f"{folder}/sites")
