@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecover.operators import candidates, coverage, dedup, frequency, report, sites, staging
@@ -64,15 +64,16 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
 
     Rows whose checked text cannot be converted go to ``quarantine`` and the
     build continues on the others.  Each stage is read back from its written
-    table, so the raw log is scanned once and later stages do not recompute
-    earlier ones.  Rerunning replaces every table.
+    table, so later stages do not recompute earlier ones.  The rows read are
+    counted with a separate ``count()`` (footer metadata for Parquet input, a
+    line scan for text input; Spark's ``observe`` metrics would leave the
+    session unable to run Spark ML afterwards).  Rerunning replaces every
+    table.
     """
-    ingest = Observation("ingest")
-    raw = log.observe(ingest, F.count(F.lit(1)).alias("rows_read"))
+    rows_read = log.count()
     write_table(staging.validation_failures(log), f"{folder}/quarantine")
-    write_staged(staging.stage_observations(staging.rows_passing_validation(raw)),
+    write_staged(staging.stage_observations(staging.rows_passing_validation(log)),
                  f"{folder}/staged/release={release_id}")
-    rows_read = int(ingest.get["rows_read"])
     staged = read_staged(spark, f"{folder}/staged")
     write_table(dedup.party_dedup(staged), f"{folder}/deduplicated")
     deduped = spark.read.parquet(f"{folder}/deduplicated")
