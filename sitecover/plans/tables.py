@@ -9,7 +9,7 @@ Layout of a build folder (all Parquet, each replaced as a whole on rerun):
                        (hash of the site) so a refresh can swap the rows of
                        some sites; sorted by day inside each file so day
                        filters skip row groups
-``sites``              the site dimension
+``sites``              the site dimension, partitioned by ``site_bucket``
 """
 
 from __future__ import annotations
@@ -36,6 +36,16 @@ def write_frequency_table(freq: DataFrame, path: str, only_partitions: bool = Fa
                 only_partitions=only_partitions)
 
 
+def write_sites_table(site_dim: DataFrame, path: str, only_partitions: bool = False) -> None:
+    """The site dimension, partitioned by site bucket like the frequency table."""
+    write_table(site_dim.withColumn("site_bucket", site_bucket()), path,
+                partition_by=["site_bucket"], only_partitions=only_partitions)
+
+
+def read_sites_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*sites.SITE_COLUMNS)
+
+
 def write_staged(staged: DataFrame, path: str) -> None:
     """Staged rows of one release, partitioned by site bucket for refreshes."""
     write_table(staged.withColumn("site_bucket", site_bucket()), path,
@@ -77,7 +87,8 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
     staged = read_staged(spark, f"{folder}/staged")
     write_table(dedup.party_dedup(staged), f"{folder}/deduplicated")
     deduped = spark.read.parquet(f"{folder}/deduplicated")
-    write_table(sites.site_dimension(deduped.select(*sites.SITE_INPUT_COLUMNS)), f"{folder}/sites")
+    write_sites_table(sites.site_dimension(deduped.select(*sites.SITE_INPUT_COLUMNS)),
+                      f"{folder}/sites")
     write_frequency_table(frequency.frequencies_from_dedup(deduped, edge, written=True),
                           f"{folder}/rolling_frequency")
     quarantined = spark.read.parquet(f"{folder}/quarantine").count()
@@ -154,7 +165,7 @@ def run_trip_optimize(spark: SparkSession, build_folder: str, requests: DataFram
     a rerun after a stop yields the same tables.
     """
     freq = read_frequency_table(spark, f"{build_folder}/rolling_frequency")
-    site_dim = spark.read.parquet(f"{build_folder}/sites")
+    site_dim = read_sites_table(spark, f"{build_folder}/sites")
     plan = plan_trips(freq, site_dim, requests, seen)
     write_table(plan.sites, f"{out_folder}/trip_sites")
     write_table(plan.targets, f"{out_folder}/trip_targets")
