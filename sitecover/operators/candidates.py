@@ -9,9 +9,10 @@ Scale notes.  Requests are joined to the frequency table on the day of year,
 a key with only 366 values: a hash join on it would use at most 366 tasks, so
 the request-day table is broadcast when its measured row count is small and
 otherwise both sides are salted (frequency rows by a hash of site and item,
-request days replicated per salt).  The site filter joins on (kind, value)
-keys with the same salting, so the "all areas" key, shared by every site,
-does not land in one task.  Geography and seen-list filters run before the
+request days replicated per salt).  Listing the sites a request may visit joins
+on (kind, value) keys with the same salting, so the "all areas" key, shared
+by every site, does not land in one task; the matrix itself checks each
+request's filter key on the rows instead of building that list.  Geography and seen-list filters run before the
 per-(request, site, item) maximum, on the keys of that maximum.
 """
 
@@ -121,18 +122,35 @@ def best_day_probability(freq: DataFrame, request_days: DataFrame) -> DataFrame:
     return _best_p(rows)
 
 
-def request_matrix(freq: DataFrame, request_days: DataFrame, geo_sites: DataFrame,
-                   seen: DataFrame) -> DataFrame:
+def _request_filters(requests: DataFrame) -> DataFrame:
+    """One (request_id, kind, value) row per request, broadcast when the batch is small."""
+    keys = request_geo_keys(requests)
+    if requests.count() <= BROADCAST_REQUEST_DAYS:
+        return F.broadcast(keys)
+    return keys
+
+
+def request_matrix(freq: DataFrame, request_days: DataFrame, requests: DataFrame,
+                   site_dim: DataFrame, seen: DataFrame) -> DataFrame:
     """(request_id, locality_id, common_name, p): unseen items at allowed sites, p > 0.
 
-    Site and seen-list filters are applied to the request-day rows before the
-    maximum (they are keys of it, so the result is the same) to shrink the
-    aggregation input.
+    Each site's county and state are attached to the frequency rows once
+    (before the rows are paired with requests), and each request's single
+    filter key is checked on the row, so no (request, allowed site) pairs
+    table is built (for "all areas" requests that would be every site per
+    request).  Site and seen-list filters run before the per-(request, site,
+    item) maximum; they are keys of it, so the result is the same.
     """
-    rows = _with_request_days(
-        freq.select("locality_id", "common_name", "day_of_year", "wilson_lower_bound"),
-        request_days)
-    allowed = rows.join(geo_sites, ["request_id", "locality_id"], "left_semi")
+    attrs = (site_dim.filter(F.col("locality_id").isNotNull())
+             .select("locality_id", F.col("county").alias("_county"),
+                     F.col("state").alias("_state")))
+    located = (freq.select("locality_id", "common_name", "day_of_year", "wilson_lower_bound")
+               .join(attrs, "locality_id"))
+    rows = _with_request_days(located, request_days)
+    kind, value = F.col("kind"), F.col("value")
+    allowed = (rows.join(_request_filters(requests), "request_id")
+               .filter((kind == "all") | ((kind == "county") & (F.col("_county") == value))
+                       | ((kind == "state") & (F.col("_state") == value))))
     unseen = allowed.join(seen.select("request_id", "common_name"),
                           ["request_id", "common_name"], "left_anti")
     return (_best_p(unseen).filter(F.col("best_p") > 0)

@@ -142,8 +142,7 @@ def request_limits(requests: DataFrame) -> DataFrame:
 def build_matrix(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
                  seen: DataFrame) -> DataFrame:
     days = candidates.expand_request_days(requests)
-    geo = candidates.request_geo_sites(requests, site_dim)
-    return candidates.request_matrix(freq, days, geo, seen)
+    return candidates.request_matrix(freq, days, requests, site_dim, seen)
 
 
 def plan_trips(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
