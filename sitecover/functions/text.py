@@ -48,11 +48,6 @@ def decimal_text_to_int(c) -> Column:
     return F.round(decimal_text_to_double(c)).try_cast("int")
 
 
-def whole_text_to_int(c) -> Column:
-    """Same as :func:`decimal_text_to_int`; used for effort fields."""
-    return decimal_text_to_int(c)
-
-
 def flag_to_boolean(c) -> Column:
     """'true'/'t'/'1' -> true, 'false'/'f'/'0' -> false (any case, trimmed), else NULL."""
     return F.try_element_at(_flag_map(), F.lower(F.trim(_col(c))))

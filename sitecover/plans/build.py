@@ -7,7 +7,6 @@ folder and returns a lazy DataFrame; nothing runs until an action.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitecover.operators import dedup, frequency, sites, staging
 from sitecover.sources.files import read_table

@@ -4,10 +4,8 @@ All rows are made up for the tests.
 """
 
 import datetime as dt
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sitecover.functions.stats import wilson_lower_bound
 from sitecover.operators import candidates, dedup, frequency, personal, staging
