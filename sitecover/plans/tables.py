@@ -146,9 +146,13 @@ def build_matrix(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
 
 
 def plan_trips(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
-               seen: DataFrame) -> TripPlan:
-    """Matrix and site dimension written once, then the greedy choice."""
-    site_dim, _ = materialize(site_dim, "sites")
+               seen: DataFrame, sites_stored: bool = False) -> TripPlan:
+    """Matrix and site dimension written once, then the greedy choice.
+
+    ``sites_stored``: ``site_dim`` is read from a stored table already.
+    """
+    if not sites_stored:
+        site_dim, _ = materialize(site_dim, "sites")
     matrix = coverage.prepare_matrix(build_matrix(freq, site_dim, requests, seen))
     chosen = coverage.greedy_select(matrix, request_limits(requests))
     return TripPlan(requests, matrix, chosen, site_dim)
@@ -165,7 +169,7 @@ def run_trip_optimize(spark: SparkSession, build_folder: str, requests: DataFram
     """
     freq = read_frequency_table(spark, f"{build_folder}/rolling_frequency")
     site_dim = read_sites_table(spark, f"{build_folder}/sites")
-    plan = plan_trips(freq, site_dim, requests, seen)
+    plan = plan_trips(freq, site_dim, requests, seen, sites_stored=True)
     write_table(plan.sites, f"{out_folder}/trip_sites")
     write_table(plan.targets, f"{out_folder}/trip_targets")
     write_table(plan.combined, f"{out_folder}/trip_combined")
