@@ -85,7 +85,16 @@ def most_differences(a: np.ndarray | int, b: np.ndarray | int, percent: int) ->
     return (100 - percent) * (a + b) // (100 + percent)
 
 
-def _size_classes(percent: int, largest: int = 1 << 40) -> np.ndarray:
+def spare_blocks(differences: np.ndarray) -> np.ndarray:
+    """Blocks beyond the number that guarantees one equal block.
+
+    Similar sets then agree in more blocks than this.  A set with at most so many empty
+    blocks needn't list them: one of the equal blocks has shingles.
+    """
+    return 3 + differences // 10
+
+
+def _size_classes(largest: int = 1 << 40) -> np.ndarray:
     """Upper bounds of the size classes."""
     bounds = [1]
     while bounds[-1] < largest:
@@ -95,7 +104,7 @@ def _size_classes(percent: int, largest: int = 1 << 40) -> np.ndarray:
 
 def _blocks(percent: int):
     """Index entries of each set: one per block, for its own size class and the next if in reach."""
-    upper = _size_classes(percent)
+    upper = _size_classes()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -118,8 +127,10 @@ def _blocks(percent: int):
                 row = np.repeat(np.arange(len(sets)), size)
                 for above in (0, 1):
                     level = own + above
-                    count = most_differences(upper[level], upper[level], percent) + 1
-                    use = (size > 0) & (count > 1)
+                    differ = most_differences(upper[level], upper[level], percent)
+                    use = (size > 0) & (differ > 0)
+                    spare = spare_blocks(differ)
+                    count = differ + 1 + spare
                     if above:
                         use &= 100 * size >= percent * (upper[own] + 1)
                     count = np.where(use, count, 0)
@@ -131,12 +142,16 @@ def _blocks(percent: int):
                     block = begin[r] + ((k * count[r].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
                     edge = np.searchsorted(block, np.arange(begin[-1] + 1))
                     owner = np.repeat(np.arange(len(sets)), count)
+                    empty = edge[1:] == edge[:-1]
+                    many = np.bincount(owner[empty], minlength=len(sets)) > spare
+                    listed = ~empty | many[owner]
                     place = np.arange(begin[-1]) - begin[owner]
                     content = _sums(mix(k + np.uint64(1)), edge)
                     name = mix(content ^ mix(level[owner].astype(np.uint64) << np.uint64(40)
                                              | place.astype(np.uint64)))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(name.view(np.int64)), pa.array(names[owner])], names=["block", "set_id"])
+                        [pa.array(name[listed].view(np.int64)), pa.array(names[owner[listed]])],
+                        names=["block", "set_id"])
     return index
 
 
@@ -223,6 +238,7 @@ def similar_classes(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
            .withColumn("leader", F.first("set_id").over(by_block))
            .where("leader <> set_id").select("leader", "set_id").distinct())
     led, _ = materialize(led, "shared-blocks")
+    led, _ = materialize(_merge_leaders(led), "shared-blocks")
     members = led.unionByName(led.select("leader", F.col("leader").alias("set_id")).distinct())
 
     # One stored copy of each set that shares a block; large groups meet block by block.
@@ -252,6 +268,19 @@ def similar_classes(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
                     .alias("component_id")))
 
 
+def _merge_leaders(led: DataFrame) -> DataFrame:
+    """Hand the sets of every leader that is itself led to its least leader.
+
+    Sets that shared a leader still do, and a set of many near copies then has few leaders.
+    """
+    above = led.groupBy(F.col("set_id").alias("leader")).agg(F.min("leader").alias("above"))
+    moved = led.join(above, "leader", "left")
+    return (moved.select(F.coalesce("above", "leader").alias("leader"), "set_id")
+            .unionByName(moved.where("above is not null")
+                         .select(F.col("above").alias("leader"), F.col("leader").alias("set_id")))
+            .where("leader <> set_id").distinct())
+
+
 def keep_first_of_class(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each class of near copies: the one with the smallest ``doc_id``.
 
