@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitecover.llm.components import connected_components
+from sitecover.llm.tables import write_step
 from sitecover.llm.word_hashes import WHITE_SPACE, hash_ngrams, hash_words, mix, text_slices, whole_ngrams
-from sitecover.session import materialize
 
 SHINGLE_BITS = 52  # of a shingle's hash while sets are built; the bits above hold the row
 CLASS_GROWTH = 1.5  # largest over smallest set size in a size class
-UNIT_SETS = 1000  # sets of one leader that a task compares at a time
+UNIT_SETS = 3000  # sets of one leader that a task compares at a time
 
 SETS = "row_id long, doc_id long, n_shingles long, set_id long, shingles binary"
 BLOCKS = "block long, set_id long"
@@ -231,14 +231,15 @@ def similar_classes(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"),
                        F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
-    sets, _ = materialize(rows.mapInArrow(_build_sets(width), SETS), "shingle-sets")
+    sets = write_step(rows.mapInArrow(_build_sets(width), SETS), "shingle-sets")
 
     by_block = Window.partitionBy("block").orderBy("set_id")
     led = (sets.select("set_id", "shingles").mapInArrow(_blocks(percent), BLOCKS)
            .withColumn("leader", F.first("set_id").over(by_block))
            .where("leader <> set_id").select("leader", "set_id").distinct())
-    led, _ = materialize(led, "shared-blocks")
-    led, _ = materialize(_merge_leaders(led), "shared-blocks")
+    led = write_step(led, "shared-blocks")
+    for _ in range(2):
+        led = write_step(_merge_leaders(led), "shared-blocks")
     members = led.unionByName(led.select("leader", F.col("leader").alias("set_id")).distinct())
 
     # One stored copy of each set that shares a block; large groups meet block by block.
