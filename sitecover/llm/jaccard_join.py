@@ -28,6 +28,7 @@ from sitecover.llm.word_hashes import WHITE_SPACE, hash_ngrams, hash_words, mix,
 
 SHINGLE_BITS = 52  # of a shingle's hash while sets are built; the bits above hold the row
 CLASS_GROWTH = 1.5  # largest over smallest set size in a size class
+SKETCH_BITS = 2048
 UNIT_SETS = 3000  # sets of one leader that a task compares at a time
 
 SETS = "row_id long, doc_id long, n_shingles long, set_id long, shingles binary"
@@ -155,6 +156,21 @@ def _blocks(percent: int):
     return index
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit string per set: the parity of its shingles at each of ``SKETCH_BITS`` places.
+
+    Two strings differ in no more places than the sets differ in shingles.
+    """
+    out = np.empty((len(sets), SKETCH_BITS // 64), np.uint64)
+    for low in range(0, len(sets), 256):
+        part = sets[low:low + 256]
+        row = np.repeat(np.arange(len(part)), [len(s) for s in part])
+        place = row * SKETCH_BITS + (np.concatenate(part) % SKETCH_BITS)
+        odd = (np.bincount(place, minlength=len(part) * SKETCH_BITS) & 1).astype(np.uint8)
+        out[low:low + len(part)] = np.packbits(odd).view(np.uint64).reshape(len(part), -1)
+    return out
+
+
 def link_unit(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the classes of linked sets (a spanning forest, not all links)."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -164,29 +180,27 @@ def link_unit(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     vocabulary, token = np.unique(np.concatenate(sets), return_inverse=True)
     group = np.arange(len(sets))
     marked = np.zeros(len(vocabulary), bool)
-    known: list[np.ndarray] = []  # distances of all sets to a few sets compared before
+    sketch = sketches(sets)
+    distance = None  # of all sets to the first one that was compared
     links = []
     for i in range(len(sets) - 1):
-        limit = most_differences(size[i], size, percent)
-        open_ = (group != group[i]) & (size - size[i] <= limit)
-        open_[:i] = False
-        for distance in known:
-            open_ &= np.abs(distance - distance[i]) <= limit
-        if not open_.any():
+        end = int(np.searchsorted(size, size[i] * 100 // percent, "right"))  # larger sets can't link
+        limit = most_differences(size[i], size[i + 1:end], percent)
+        few = np.flatnonzero(group[i + 1:end] != group[i])
+        if distance is not None:
+            few = few[np.abs(distance[i + 1 + few] - distance[i]) <= limit[few]]
+        if not len(few):
+            continue
+        differ = np.bitwise_count(sketch[i + 1 + few] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+        few = few[differ <= limit[few]] + i + 1
+        if not len(few):
             continue
         mine = token[begin[i]:begin[i] + size[i]]
         marked[mine] = True
-        few = np.flatnonzero(open_)
-        if 8 * len(few) < len(sets):
-            distance = None
-            shared = np.array([marked[token[begin[j]:begin[j] + size[j]]].sum() for j in few])
-        else:
-            every = np.add.reduceat(marked[token], begin, dtype=np.int64)
-            distance = size + size[i] - 2 * every
-            shared = every[few]
+        if distance is None:
+            distance = size + size[i] - 2 * np.add.reduceat(marked[token], begin, dtype=np.int64)
+        shared = np.array([np.count_nonzero(marked[token[begin[j]:begin[j] + size[j]]]) for j in few])
         marked[mine] = False
-        if distance is not None and len(known) < 8:
-            known.append(distance)
         for j in few[100 * shared >= percent * (size[few] + size[i] - shared)]:
             if group[j] != group[i]:
                 group[group == group[j]] = group[i]
@@ -254,9 +268,9 @@ def similar_classes(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("leader", "set_id", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high")))
-    links = (units.join(content, "set_id")
+    links = write_step(units.join(content, "set_id")
              .repartition("leader", "low", "high").sortWithinPartitions("leader", "low", "high")
-             .mapInArrow(_link_units(percent), EDGES))
+             .mapInArrow(_link_units(percent), EDGES), "links")
 
     classes = connected_components(links)
     found = (sets.select("doc_id", "n_shingles", "set_id")
