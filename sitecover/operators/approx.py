@@ -1,9 +1,8 @@
 """Sketch-based estimates for quick coverage views.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per group: constant
-memory per group and mergeable partial aggregates, so the estimate needs no
-exact distinct set of checklist ids per group.  The relative standard
-deviation is set to 2%, keeping estimates well within 10% of the exact count.
+A HyperLogLog sketch per group takes constant memory and merges before the shuffle, so
+no group needs its exact distinct set.  Sketches of ``2**SKETCH_BITS`` registers are exact
+in effect for small groups and within about 2 % for large ones.
 """
 
 from __future__ import annotations
@@ -11,19 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RELATIVE_SD = 0.02
+SKETCH_BITS = 12
 
 
-def approx_daily_visit_counts(kept: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
+def approx_daily_visit_counts(kept: DataFrame) -> DataFrame:
     """Estimated distinct checklists per (locality text, site, day of year)."""
     return (kept.groupBy("locality", "locality_id",
                          F.dayofyear("observation_date").alias("day_of_year"))
-            .agg(F.approx_count_distinct("sampling_id", rsd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("sampling_id", F.lit(SKETCH_BITS))).cast("double")
                  .alias("approx_checklists")))
 
 
-def approx_items_per_site(kept: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
+def approx_items_per_site(kept: DataFrame) -> DataFrame:
     """Estimated distinct non-null item names per non-null site."""
     return (kept.filter(F.col("locality_id").isNotNull())
             .groupBy("locality_id")
-            .agg(F.approx_count_distinct("common_name", rsd).cast("double").alias("approx_items")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("common_name", F.lit(SKETCH_BITS))).cast("double").alias("approx_items")))

@@ -29,6 +29,7 @@ rows the chosen set holds, to stop.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,6 +89,12 @@ def prepare_matrix(matrix: DataFrame, groups: Sequence[str] = ("request_id",)) -
     return prepared
 
 
+def _half_up(gain: float) -> Decimal:
+    """The gain to ``TIE_DIGITS`` decimals, rounded as Spark's ``round`` does."""
+    gain = Decimal(repr(float(gain)))
+    return gain.quantize(Decimal(1).scaleb(-TIE_DIGITS), ROUND_HALF_UP) if gain.is_finite() else gain
+
+
 def _greedy_one_group(pdf, k: int):
     """Greedy over one group's long-form matrix (NumPy; same rule as the loop)."""
     import numpy as np
@@ -100,8 +107,10 @@ def _greedy_one_group(pdf, k: int):
     picks = []
     for _ in range(min(max(k, 0), len(sites))):
         gains = np.bincount(site_idx, weights=p * miss[item_idx], minlength=len(sites))
-        rounded = np.where(available, np.round(gains, TIE_DIGITS), -np.inf)
-        best = int(np.argmax(rounded))  # sites are sorted, so the first max has the lowest id
+        gains[~available] = -np.inf
+        near = np.flatnonzero(gains >= gains.max() - 2 * 10.0 ** -TIE_DIGITS)
+        # sites are sorted, so the first of equal ones has the lowest id
+        best = int(max(near, key=lambda i: (_half_up(gains[i]), -i)))
         if not available[best] or gains[best] <= 0:
             break
         picks.append((int(sites[best]), float(gains[best])))

@@ -46,6 +46,12 @@ def read_sites_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*sites.SITE_COLUMNS)
 
 
+def write_first_release(staged: DataFrame, path: str, release_id: str) -> None:
+    """Replace the whole staged table, with all its releases, by one release."""
+    write_table(staged.withColumn("release", F.lit(release_id)).withColumn("site_bucket", site_bucket()),
+                path, partition_by=["release", "site_bucket"])
+
+
 def write_staged(staged: DataFrame, path: str) -> None:
     """Staged rows of one release, partitioned by site bucket for refreshes."""
     write_table(staged.withColumn("site_bucket", site_bucket()), path,
@@ -82,8 +88,8 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
     """
     rows_read = log.count()
     write_table(staging.validation_failures(log), f"{folder}/quarantine")
-    write_staged(staging.stage_observations(staging.rows_passing_validation(log)),
-                 f"{folder}/staged/release={release_id}")
+    write_first_release(staging.stage_observations(staging.rows_passing_validation(log)),
+                        f"{folder}/staged", release_id)
     staged = read_staged(spark, f"{folder}/staged")
     write_table(dedup.party_dedup(staged), f"{folder}/deduplicated")
     deduped = spark.read.parquet(f"{folder}/deduplicated")

@@ -1,10 +1,10 @@
 """DuckDB SQL stating what the request-side jobs return (views: observations,
-trip_requests, seen_lists).  Greedy-based results have no SQL statement; they
-are checked against a brute-force implementation in the tests."""
+trip_requests).  Results that rest on the frequency table are checked against
+hand-made rows and a brute-force implementation in the tests."""
 
-from sitecover.plans.build_sql import DEDUP_CTES, _with_bound
+from sitecover.plans.build_sql import DEDUP_CTES
 
-TRIP_CTES = DEDUP_CTES + ", freq AS (" + _with_bound("rolling") + """),
+TRIP_CTES = DEDUP_CTES + """,
 sites AS (
   SELECT locality_id, min(locality) AS locality, avg(CAST(latitude AS DOUBLE)) AS latitude,
          avg(CAST(longitude AS DOUBLE)) AS longitude, min(county) AS county, min(state) AS state
@@ -28,49 +28,8 @@ req_geo AS (
     CASE WHEN r.county IS NOT NULL AND r.county <> '' THEN s.county = r.county
          WHEN r.state IS NOT NULL AND r.state <> '' THEN s.state = r.state
          ELSE true END)
-),
-best AS (
-  SELECT d.request_id, f.locality_id, f.common_name,
-         max(CASE WHEN f.wilson_lower_bound IS NOT NULL
-                  THEN greatest(f.wilson_lower_bound, 0.0) END) AS best_p
-  FROM freq f JOIN req_days d ON d.day_of_year = f.day_of_year
-  GROUP BY d.request_id, f.locality_id, f.common_name
-),
-matrix AS (
-  SELECT b.request_id, b.locality_id, b.common_name, b.best_p AS p FROM best b
-  WHERE b.best_p > 0
-    AND EXISTS (SELECT 1 FROM req_geo g WHERE g.request_id = b.request_id
-                AND g.locality_id = b.locality_id)
-    AND NOT EXISTS (SELECT 1 FROM seen_lists s WHERE s.request_id = b.request_id
-                    AND s.common_name = b.common_name)
-),
-first_gain AS (
-  SELECT request_id, locality_id, sum(p) AS gain FROM matrix GROUP BY request_id, locality_id
-),
-first_pick AS (
-  SELECT request_id, locality_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY request_id
-                                 ORDER BY round(gain, 9) DESC, locality_id) AS rn
-    FROM first_gain) WHERE rn = 1
 )
 """
 
 EXPAND_REQUEST_DAYS_SQL = TRIP_CTES + "SELECT request_id, day_of_year FROM req_days"
 REQUEST_GEO_SITES_SQL = TRIP_CTES + "SELECT request_id, locality_id FROM req_geo"
-BEST_DAY_PROBABILITY_SQL = TRIP_CTES + "SELECT * FROM best"
-REQUEST_MATRIX_SQL = TRIP_CTES + "SELECT * FROM matrix"
-FIRST_PICK_GAINS_SQL = TRIP_CTES + "SELECT * FROM first_gain"
-SECOND_PICK_GAINS_SQL = TRIP_CTES + """
-SELECT m.request_id, m.locality_id, sum(m.p * COALESCE(1 - fp.p, 1.0)) AS gain
-FROM matrix m
-LEFT JOIN (SELECT mm.request_id, mm.common_name, mm.p
-           FROM matrix mm JOIN first_pick USING (request_id, locality_id)) fp
-  ON fp.request_id = m.request_id AND fp.common_name = m.common_name
-WHERE NOT EXISTS (SELECT 1 FROM first_pick x WHERE x.request_id = m.request_id
-                  AND x.locality_id = m.locality_id)
-GROUP BY m.request_id, m.locality_id
-"""
-UNKNOWN_SEEN_NAMES_SQL = TRIP_CTES + """
-SELECT DISTINCT s.request_id, s.common_name FROM seen_lists s
-WHERE NOT EXISTS (SELECT 1 FROM freq f WHERE f.common_name = s.common_name)
-"""

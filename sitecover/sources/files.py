@@ -1,20 +1,17 @@
 """Reading raw exports and stored tables, writing built tables.
 
-Raw exports are read as text under a declared schema (never inferred: an
-inference pass would read the whole log once more).  Built tables are Parquet,
+Raw exports are read as text, with columns found by header name (only the header line
+is read ahead, never the whole log).  Built tables are Parquet,
 written with ``mode("overwrite")`` so a rerun replaces the earlier version as
 a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecover.schemas import (
-    OBSERVATION_LOG_COLUMNS, OBSERVATION_LOG_SCHEMA, PERSONAL_EXPORT_COLUMNS,
-    PERSONAL_EXPORT_SCHEMA,
-)
+from sitecover.schemas import OBSERVATION_LOG_COLUMNS, PERSONAL_EXPORT_COLUMNS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,34 +19,43 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _by_header(raw: DataFrame, columns: list[tuple[str, str]]) -> list[Column]:
+    """The wanted columns under their short names, found by header name in any order."""
+    missing = [header for header, _ in columns if header not in raw.columns]
+    if missing:
+        raise ValueError(f"the file's header lacks: {', '.join(missing)}")
+    return [F.col(f"`{header}`").alias(name) for header, name in columns]
+
+
 def read_observation_log(spark: SparkSession, path: str) -> DataFrame:
     """The tab-separated raw log (with header) as text columns with snake_case names.
 
     Quoting is off: free-text comments may hold a stray ``"`` that must stay
-    literal.  The header is checked against the declared layout.
+    literal.  Columns are found by their header names; others are ignored.
     """
-    raw = (spark.read.schema(OBSERVATION_LOG_SCHEMA)
+    raw = (spark.read
            .option("sep", "\t").option("header", True).option("quote", "")
            .option("enforceSchema", False).option("mode", "PERMISSIVE")
            .csv(path))
-    return raw.select(*[F.col(f"`{h}`").alias(n) for h, n in OBSERVATION_LOG_COLUMNS])
+    return raw.select(*_by_header(raw, OBSERVATION_LOG_COLUMNS))
 
 
 def read_personal_exports(spark: SparkSession, path: str) -> DataFrame:
     """Users' uploaded export files (quoted CSV with header) as text columns.
 
     Short rows are padded with NULLs, quoted commas, newlines and doubled
-    quotes survive.  The uploading user is the number in the file's name
+    quotes survive.  Columns are found by their header names; files read together
+    must have the same header, else the job stops.  The uploading user is the number in the file's name
     (``.../<user_id>.csv`` or ``.../user_<user_id>.csv``), read from the file
     metadata of each row, so one job reads every user's file at once.
     """
-    raw = (spark.read.schema(PERSONAL_EXPORT_SCHEMA)
+    raw = (spark.read.option("enforceSchema", False)
            .option("header", True).option("quote", '"').option("escape", '"')
            .option("multiLine", True).option("mode", "PERMISSIVE")
            .csv(path))
     user = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)[^/\d]*$", 1).try_cast("bigint")
     return raw.select(user.alias("user_id"),
-                      *[F.col(f"`{h}`").alias(n) for h, n in PERSONAL_EXPORT_COLUMNS])
+                      *_by_header(raw, PERSONAL_EXPORT_COLUMNS))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -157,8 +157,9 @@ def test_geo_filter_county_wins_and_quotes(spark):
 
 
 def test_observation_log_reader(spark, tmp_path):
-    header = "\t".join(h for h, _ in OBSERVATION_LOG_COLUMNS)
-    values = [BASE[n] or "" for _, n in OBSERVATION_LOG_COLUMNS]
+    # one more column in front, which the reader ignores
+    header = "\t".join(["EXTRA", *(h for h, _ in OBSERVATION_LOG_COLUMNS)])
+    values = ["x", *(BASE[n] or "" for _, n in OBSERVATION_LOG_COLUMNS)]
     values[-1] = 'a "quoted remark'  # a stray quote in free text stays literal
     path = tmp_path / "log.txt"
     path.write_text(header + "\n" + "\t".join(values) + "\n")

@@ -156,3 +156,25 @@ def test_pivot_matrix_cells(spark):
     wide = {(r.request_id, r.locality_id): (r.a, r.b)
             for r in candidates.pivot_matrix(_matrix(spark, cells)).collect()}
     assert wide == {(1, 1): (0.5, 0.0), (1, 2): (0.0, 0.25), (2, 1): (0.0, 0.1)}
+
+
+def test_ties_round_half_up_for_every_request_size(spark):
+    rows = [(1, 1, "a", 0.1234567880), (1, 2, "b", 0.1234567885)]
+    matrix = spark.createDataFrame(rows, "request_id long, locality_id long, common_name string, p double")
+    limits = spark.createDataFrame([(1, 1)], "request_id long, k int")
+    picks = [coverage.greedy_select(matrix, limits, local_cells=cells).first().locality_id
+             for cells in (coverage.LOCAL_GROUP_CELLS, 0)]
+    assert picks == [2, 2]
+
+
+def test_daily_tables_of_hand_made_rows(spark):
+    import datetime
+
+    from sitecover.operators import approx
+
+    day = datetime.date(2020, 2, 1)
+    kept = spark.createDataFrame([("A", 1, day, 10, "x"), ("A", 1, day, 10, "y"), ("A", 1, day, 11, "x")],
+                                 "locality string, locality_id long, observation_date date, "
+                                 "sampling_id long, common_name string")
+    assert [r.approx_checklists for r in approx.approx_daily_visit_counts(kept).collect()] == [2.0]
+    assert [r.approx_items for r in approx.approx_items_per_site(kept).collect()] == [2.0]

@@ -8,11 +8,6 @@ from tests.helpers import assert_same_rows
 CASES = [
     ("expand_request_days", trips.expand_request_days, trips_sql.EXPAND_REQUEST_DAYS_SQL),
     ("request_geo_sites", trips.request_geo_sites, trips_sql.REQUEST_GEO_SITES_SQL),
-    ("best_day_probability", trips.best_day_probability, trips_sql.BEST_DAY_PROBABILITY_SQL),
-    ("request_matrix", trips.request_matrix, trips_sql.REQUEST_MATRIX_SQL),
-    ("first_pick_gains", trips.first_pick_gains, trips_sql.FIRST_PICK_GAINS_SQL),
-    ("second_pick_gains", trips.second_pick_gains, trips_sql.SECOND_PICK_GAINS_SQL),
-    ("unknown_seen_names", trips.unknown_seen_names, trips_sql.UNKNOWN_SEEN_NAMES_SQL),
     ("stage_personal", seen.stage_personal, seen_sql.STAGE_PERSONAL_SQL),
     ("seen_list_build", seen.seen_list_build, seen_sql.SEEN_LIST_BUILD_SQL),
     ("normalize_seen_names", seen.normalize_seen_names, seen_sql.NORMALIZE_SEEN_NAMES_SQL),
