@@ -8,42 +8,35 @@ sum_item p[site, item] * miss[item] (ties: gains equal to 9 decimals, lowest
 locality_id wins) until k sites are chosen or no site adds anything.  The
 objective is submodular, so greedy is within 1 - 1/e of the optimum.
 
-Distributed form.  All requests of a batch advance together, one Spark
-aggregation round per step, over a matrix that is hash-partitioned by
-(request, site) and checkpointed, so each step's gain aggregation needs no
-shuffle of the matrix:
-
-* miss per (request, item) is recomputed from the chosen sites (semi-join
-  with the small chosen set, product aggregate), never chained from the last
-  step, so the plan has the same size at every step;
-* gains are summed per (request, site) after joining miss; the miss table is
-  broadcast when its row count (known after checkpointing it) is small;
-* the best site per request is a ``max(struct)`` aggregate (map-side combined);
-* the chosen set is checkpointed after each step, which cuts the lineage and
+All requests of a batch advance together, one Spark aggregation per step:
+
+* the matrix is checkpointed once, dealt by (request, site), so summing the
+  gains of a step needs no shuffle of it;
+* miss per (request, item) is recomputed from the chosen sites, never chained
+  from the last step, so the plan has the same size at every step; it is
+  broadcast when the number of (request, item) pairs, counted once, is small;
+* the best site per request is a ``max(struct)`` aggregate (combined before the
+  shuffle);
+* a request that has its k sites, or gains nothing more, leaves the later steps;
+* the chosen set is written after each step, which cuts the lineage and
   survives executor loss.
 
-Nothing of the matrix passes through the Spark driver; it only learns how many
-rows the chosen set holds, to stop.
+The Spark driver only learns how many rows these small tables hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecover.session import materialize
+from sitecover.session import checkpoint_root, materialize
 
 TIE_DIGITS = 9
 BROADCAST_MISS_ROWS = 2_000_000
 BROADCAST_CHOSEN_ROWS = 2_000_000
-# Groups with at most this many matrix cells are solved in one task each
-# (a pandas batch of at most a few tens of MB); larger groups run the
-# distributed loop.
-LOCAL_GROUP_CELLS = 500_000
 
 
 def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
@@ -82,138 +75,51 @@ def miss_from_chosen(matrix: DataFrame, chosen: DataFrame, groups: Sequence[str]
 
 
 def prepare_matrix(matrix: DataFrame, groups: Sequence[str] = ("request_id",)) -> DataFrame:
-    """Write the matrix once (clustered by group and site) for the repeated scans of the loop."""
-    prepared, _ = materialize(
-        matrix.select(*groups, "locality_id", "common_name", "p")
-        .repartition(*groups, "locality_id"), "matrix")
-    return prepared
-
-
-def _half_up(gain: float) -> Decimal:
-    """The gain to ``TIE_DIGITS`` decimals, rounded as Spark's ``round`` does."""
-    gain = Decimal(repr(float(gain)))
-    return gain.quantize(Decimal(1).scaleb(-TIE_DIGITS), ROUND_HALF_UP) if gain.is_finite() else gain
-
-
-def _greedy_one_group(pdf, k: int):
-    """Greedy over one group's long-form matrix (NumPy; same rule as the loop)."""
-    import numpy as np
-
-    sites, site_idx = np.unique(pdf["locality_id"].to_numpy(), return_inverse=True)
-    _, item_idx = np.unique(pdf["common_name"].to_numpy(), return_inverse=True)
-    p = pdf["p"].to_numpy(dtype="float64")
-    miss = np.ones(item_idx.max() + 1 if len(item_idx) else 0)
-    available = np.ones(len(sites), dtype=bool)
-    picks = []
-    for _ in range(min(max(k, 0), len(sites))):
-        gains = np.bincount(site_idx, weights=p * miss[item_idx], minlength=len(sites))
-        gains[~available] = -np.inf
-        near = np.flatnonzero(gains >= gains.max() - 2 * 10.0 ** -TIE_DIGITS)
-        # sites are sorted, so the first of equal ones has the lowest id
-        best = int(max(near, key=lambda i: (_half_up(gains[i]), -i)))
-        if not available[best] or gains[best] <= 0:
-            break
-        picks.append((int(sites[best]), float(gains[best])))
-        available[best] = False
-        rows = site_idx == best
-        miss[item_idx[rows]] *= 1.0 - p[rows]
-    return picks
-
-
-def _local_greedy(matrix: DataFrame, limits: DataFrame, groups: list[str]) -> DataFrame:
-    """Greedy for small groups: one ``applyInPandas`` task per group."""
-    import pandas as pd
-
-    schema = (matrix.select(*groups).schema.add("rank", T.IntegerType())
-              .add("locality_id", T.LongType()).add("marginal_gain", T.DoubleType()))
-    out_cols = [f.name for f in schema.fields]
-
-    def solve(pdf):
-        k = int(pdf["k"].iloc[0])
-        picks = _greedy_one_group(pdf, k)
-        keys = {g: pdf[g].iloc[0] for g in groups}
-        return pd.DataFrame([{**keys, "rank": i + 1, "locality_id": site, "marginal_gain": gain}
-                             for i, (site, gain) in enumerate(picks)], columns=out_cols)
-
-    return (matrix.join(limits, groups)
-            .groupBy(*groups).applyInPandas(solve, schema))
+    """Checkpoint the matrix, dealt by group and site, for the repeated scans of the loop."""
+    checkpoint_root(matrix.sparkSession)
+    return (matrix.select(*groups, "locality_id", "common_name", "p")
+            .repartition(*groups, "locality_id").checkpoint())
 
 
 def greedy_select(matrix: DataFrame, limits: DataFrame, groups: Sequence[str] = ("request_id",),
-                  max_steps: int | None = None, local_cells: int = LOCAL_GROUP_CELLS) -> DataFrame:
-    """Greedy choice per group, small groups in one task each, large ones distributed.
-
-    A group's cell count decides the path (counted, so the single-task path
-    has a proven size bound); results are the same either way.
-    """
-    groups = list(groups)
-    limits = limits.select(*groups, F.col("k").cast("int").alias("k")).filter(F.col("k") > 0)
-    if max_steps is not None:
-        limits = limits.withColumn("k", F.least("k", F.lit(max_steps)))
-    sizes, _ = materialize(matrix.groupBy(*groups).agg(F.count(F.lit(1)).alias("_cells")),
-                           "group-sizes")
-    small = sizes.filter(F.col("_cells") <= local_cells).select(*groups)
-    large = sizes.filter(F.col("_cells") > local_cells).select(*groups)
-    local = _local_greedy(matrix.join(small, groups, "left_semi"), limits, groups)
-    local, _ = materialize(local, "chosen-local")
-    if large.count() == 0:
-        return local
-    distributed = greedy_select_distributed(
-        matrix.join(large, groups, "left_semi"), limits.join(large, groups, "left_semi"),
-        groups, max_steps)
-    return local.unionByName(distributed)
-
-
-def greedy_select_distributed(matrix: DataFrame, limits: DataFrame,
-                              groups: Sequence[str] = ("request_id",),
-                              max_steps: int | None = None, prepared: bool = False) -> DataFrame:
+                  prepared: bool = False) -> DataFrame:
     """Greedy choice per group; returns (groups, rank, locality_id, marginal_gain).
 
     ``matrix``: groups + (locality_id, common_name, p).  ``limits``: groups + k
     (sites to choose; 0 or less chooses nothing).  Needs a checkpoint folder
     (``spark.checkpoint.dir``) shared by all executors.  ``prepared``: the
-    matrix was already written by :func:`prepare_matrix`.
+    matrix comes from :func:`prepare_matrix` with the same groups.
     """
     groups = list(groups)
-    spark = matrix.sparkSession
-    if prepared:
-        m = matrix
-        n_cells = m.count()
-    else:
-        m, n_cells = materialize(matrix.select(*groups, "locality_id", "common_name", "p")
-                                 .repartition(*groups, "locality_id"), "matrix")
-    limits, n_limits = materialize(
-        limits.select(*groups, F.col("k").cast("int").alias("k")).filter(F.col("k") > 0),
-        "limits")
-    limits = _maybe_broadcast(limits, n_limits, BROADCAST_CHOSEN_ROWS)
-    chosen = spark.createDataFrame(
-        [], m.select(*groups).schema.add("rank", T.IntegerType()).add("locality_id", T.LongType())
-        .add("marginal_gain", T.DoubleType()))
+    m = matrix if prepared else prepare_matrix(matrix, groups)
+    n_items = m.select(*groups, "common_name").distinct().count()
+    unfinished, n_unfinished = materialize(
+        limits.select(*groups, F.col("k").cast("int").alias("k")).filter(F.col("k") > 0), "limits")
+    chosen = matrix.sparkSession.createDataFrame(
+        [], m.select(*groups).schema.add("k", T.IntegerType()).add("rank", T.IntegerType())
+        .add("locality_id", T.LongType()).add("marginal_gain", T.DoubleType()))
     n_chosen, step = 0, 0
-    while n_limits and n_cells and (max_steps is None or step < max_steps):
+    while n_unfinished:
         step += 1
+        unfinished = _maybe_broadcast(unfinished, n_unfinished, BROADCAST_CHOSEN_ROWS)
+        cells = m.join(unfinished, groups, "left_semi")
         if n_chosen:
             chosen_ids = _maybe_broadcast(chosen.select(*groups, "locality_id"), n_chosen,
                                           BROADCAST_CHOSEN_ROWS)
-            # miss has at most one row per (group, item) of the matrix, so the
-            # matrix size bounds it.
-            miss = _maybe_broadcast(miss_from_chosen(m, chosen_ids, groups), n_cells,
+            miss = _maybe_broadcast(miss_from_chosen(cells, chosen_ids, groups), n_items,
                                     BROADCAST_MISS_ROWS)
-            gains = site_gains(m, miss, groups)
-            gains = gains.join(chosen_ids, [*groups, "locality_id"], "left_anti")
+            gains = (site_gains(cells, miss, groups)
+                     .join(chosen_ids, [*groups, "locality_id"], "left_anti"))
         else:
-            gains = site_gains(m, None, groups)
-        best = best_site(gains, groups)
-        new = (best.join(limits, groups)
-               .filter((F.col("k") >= step) & (F.col("gain") > 0))
-               .select(*groups, F.lit(step).alias("rank"), "locality_id",
-                       F.col("gain").alias("marginal_gain")))
-        grown, n_grown = materialize(chosen.unionByName(new), "chosen")
-        chosen = grown
-        if n_grown == n_chosen:
-            break
-        n_chosen = n_grown
-    return chosen
+            gains = site_gains(cells, None, groups)
+        picks = (best_site(gains, groups).join(unfinished, groups).filter(F.col("gain") > 0)
+                 .select(*groups, "k", F.lit(step).alias("rank"), "locality_id",
+                         F.col("gain").alias("marginal_gain")))
+        chosen, n_chosen = materialize(chosen.unionByName(picks), "chosen")
+        unfinished = (chosen.filter((F.col("rank") == step) & (F.col("k") > step))
+                      .select(*groups, "k"))
+        n_unfinished = unfinished.count()
+    return chosen.drop("k")
 
 
 def with_cumulative(chosen: DataFrame, groups: Sequence[str] = ("request_id",)) -> DataFrame:

@@ -155,3 +155,8 @@ def duplicate_observation_records(raw: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1)
             .select("global_unique_identifier", F.col("copies").cast("bigint"),
                     F.col("versions").cast("bigint"), "latest_edit"))
+
+
+def stage_readable(log: DataFrame) -> DataFrame:
+    """Staged rows of a build: raw rows with unreadable text are left to the quarantine."""
+    return stage_observations(rows_passing_validation(log))

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitecover.operators import candidates, coverage, dedup, frequency, report, sites, staging
 from sitecover.session import materialize
@@ -43,7 +44,8 @@ def write_sites_table(site_dim: DataFrame, path: str, only_partitions: bool = Fa
 
 
 def read_sites_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*sites.SITE_COLUMNS)
+    """The stored site dimension, without the empty rows that a refresh leaves per bucket."""
+    return spark.read.parquet(path).select(*sites.SITE_COLUMNS).dropna("all")
 
 
 def write_first_release(staged: DataFrame, path: str, release_id: str) -> None:
@@ -58,13 +60,16 @@ def write_staged(staged: DataFrame, path: str) -> None:
                 partition_by=["site_bucket"])
 
 
-def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """All staged rows of a build folder (every release)."""
-    return spark.read.parquet(path).drop("release", "site_bucket")
+def read_staged(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All staged rows of a build folder (every release); ``schema`` lets it hold no rows."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).drop("release", "site_bucket")
 
 
 def read_frequency_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*frequency.FREQUENCY_COLUMNS)
+    """The stored frequency table, without the empty rows that a refresh leaves per bucket."""
+    return (spark.read.parquet(path).filter(F.col("locality_id").isNotNull())
+            .select(*frequency.FREQUENCY_COLUMNS))
 
 
 @dataclass
@@ -88,8 +93,7 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
     """
     rows_read = log.count()
     write_table(staging.validation_failures(log), f"{folder}/quarantine")
-    write_first_release(staging.stage_observations(staging.rows_passing_validation(log)),
-                        f"{folder}/staged", release_id)
+    write_first_release(staging.stage_readable(log), f"{folder}/staged", release_id)
     staged = read_staged(spark, f"{folder}/staged")
     write_table(dedup.party_dedup(staged), f"{folder}/deduplicated")
     deduped = spark.read.parquet(f"{folder}/deduplicated")
@@ -160,7 +164,7 @@ def plan_trips(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
     if not sites_stored:
         site_dim, _ = materialize(site_dim, "sites")
     matrix = coverage.prepare_matrix(build_matrix(freq, site_dim, requests, seen))
-    chosen = coverage.greedy_select(matrix, request_limits(requests))
+    chosen = coverage.greedy_select(matrix, request_limits(requests), prepared=True)
     return TripPlan(requests, matrix, chosen, site_dim)
 
 

@@ -3,7 +3,6 @@
 import itertools
 
 import numpy as np
-import pytest
 
 from sitecover.operators import coverage, report
 from sitecover.plans import trips
@@ -40,18 +39,11 @@ def brute_greedy(p: np.ndarray, ids: list[int], k: int):
     return chosen, gains, miss
 
 
-# Both execution paths: one task per small request, and the distributed loop.
-PATHS = pytest.mark.parametrize("local_cells", [coverage.LOCAL_GROUP_CELLS, 0],
-                                ids=["single-task", "distributed"])
-
-
-@PATHS
-def test_worked_example(spark, local_cells):
+def test_worked_example(spark):
     cells = {(1, 1, "a"): 0.5, (1, 1, "b"): 0.4, (1, 2, "a"): 0.6, (1, 2, "b"): 0.1,
              (1, 3, "b"): 0.5}
     m = _matrix(spark, cells)
-    chosen = coverage.greedy_select(m, _limits(spark, {1: 3}), local_cells=local_cells
-                                    ).orderBy("rank").collect()
+    chosen = coverage.greedy_select(m, _limits(spark, {1: 3})).orderBy("rank").collect()
     assert [r.locality_id for r in chosen] == [1, 2, 3]
     assert np.allclose([r.marginal_gain for r in chosen], [0.9, 0.36, 0.27])
     miss = {r.common_name: r.miss for r in coverage.miss_probabilities(m, coverage.greedy_select(
@@ -59,41 +51,35 @@ def test_worked_example(spark, local_cells):
     assert np.isclose(1 - miss["a"], 0.80) and np.isclose(1 - miss["b"], 0.73)
 
 
-@PATHS
-def test_k_zero_and_k_above_sites(spark, local_cells):
+def test_k_zero_and_k_above_sites(spark):
     cells = {(1, 1, "a"): 0.5, (1, 2, "a"): 0.5, (2, 1, "a"): 0.5, (2, 2, "b"): 0.2}
     m = _matrix(spark, cells)
-    rows = coverage.greedy_select(m, _limits(spark, {1: 0, 2: 50}), local_cells=local_cells).collect()
+    rows = coverage.greedy_select(m, _limits(spark, {1: 0, 2: 50})).collect()
     assert {r.request_id for r in rows} == {2}
     assert sorted(r.locality_id for r in rows) == [1, 2]
 
 
-@PATHS
-def test_tie_goes_to_lowest_site(spark, local_cells):
+def test_tie_goes_to_lowest_site(spark):
     cells = {(1, 7, "a"): 0.3, (1, 5, "b"): 0.3, (1, 9, "c"): 0.3}
-    rows = coverage.greedy_select(_matrix(spark, cells), _limits(spark, {1: 1}),
-                                  local_cells=local_cells).collect()
+    rows = coverage.greedy_select(_matrix(spark, cells), _limits(spark, {1: 1})).collect()
     assert [r.locality_id for r in rows] == [5]
 
 
-@PATHS
-def test_certain_item_stops_counting(spark, local_cells):
+def test_certain_item_stops_counting(spark):
     cells = {(1, 1, "a"): 1.0, (1, 2, "a"): 0.9}
     m = _matrix(spark, cells)
-    rows = coverage.greedy_select(m, _limits(spark, {1: 5}), local_cells=local_cells).collect()
+    rows = coverage.greedy_select(m, _limits(spark, {1: 5})).collect()
     assert [r.locality_id for r in rows] == [1]  # site 2 adds 0 afterwards, so selection stops
     combined = coverage.combined_probabilities(coverage.miss_probabilities(
         m, coverage.greedy_select(m, _limits(spark, {1: 5})))).collect()
     assert [(r.common_name, r.probability) for r in combined] == [("a", 1.0)]
 
 
-@PATHS
-def test_greedy_matches_brute_force_on_tables(spark, sf001, local_cells):
+def test_greedy_matches_brute_force_on_tables(spark, sf001):
     plan = trips._plan(spark, sf001)
     matrix = plan.matrix.toPandas()
     chosen = coverage.greedy_select(
-        plan.matrix, trips.request_limits(trips._requests(spark, sf001)),
-        local_cells=local_cells).toPandas()
+        plan.matrix, trips.request_limits(trips._requests(spark, sf001))).toPandas()
     ks = {r.request_id: (5 if r.k is None else r.k)
           for r in trips._requests(spark, sf001).collect()}
     for req, k in ks.items():
@@ -111,13 +97,11 @@ def test_greedy_matches_brute_force_on_tables(spark, sf001, local_cells):
         assert all(a >= b - 1e-12 for a, b in zip(gains, gains[1:]))
 
 
-@PATHS
-def test_greedy_within_bound_of_optimum(spark, local_cells):
+def test_greedy_within_bound_of_optimum(spark):
     rng = np.random.default_rng(7)
     p = rng.uniform(0, 0.6, size=(7, 5)) * (rng.uniform(size=(7, 5)) > 0.4)
     cells = {(1, s + 1, f"i{j}"): float(p[s, j]) for s in range(7) for j in range(5)}
-    rows = coverage.greedy_select(_matrix(spark, cells), _limits(spark, {1: 3}),
-                                  local_cells=local_cells).collect()
+    rows = coverage.greedy_select(_matrix(spark, cells), _limits(spark, {1: 3})).collect()
     greedy_total = sum(r.marginal_gain for r in rows)
     best = max(float(np.sum(1 - np.prod(1 - p[list(c)], axis=0)))
                for c in itertools.combinations(range(7), 3))
@@ -158,13 +142,19 @@ def test_pivot_matrix_cells(spark):
     assert wide == {(1, 1): (0.5, 0.0), (1, 2): (0.0, 0.25), (2, 1): (0.0, 0.1)}
 
 
-def test_ties_round_half_up_for_every_request_size(spark):
-    rows = [(1, 1, "a", 0.1234567880), (1, 2, "b", 0.1234567885)]
+def test_ties_are_judged_on_nine_decimals(spark):
+    rows = [(1, 1, "a", 0.1234567880), (1, 2, "b", 0.1234567885),  # 9 decimals: site 2 is larger
+            (2, 7, "a", 0.12345678801), (2, 4, "b", 0.12345678799)]  # equal: the lowest id
     matrix = spark.createDataFrame(rows, "request_id long, locality_id long, common_name string, p double")
-    limits = spark.createDataFrame([(1, 1)], "request_id long, k int")
-    picks = [coverage.greedy_select(matrix, limits, local_cells=cells).first().locality_id
-             for cells in (coverage.LOCAL_GROUP_CELLS, 0)]
-    assert picks == [2, 2]
+    limits = spark.createDataFrame([(1, 1), (2, 1)], "request_id long, k int")
+    picks = {r.request_id: r.locality_id for r in coverage.greedy_select(matrix, limits).collect()}
+    assert picks == {1: 2, 2: 4}
+
+
+def test_prepared_matrix_is_not_shuffled_again(spark):
+    matrix = coverage.prepare_matrix(_matrix(spark, {(1, 1, "a"): 0.5, (1, 2, "a"): 0.4, (2, 1, "b"): 0.3}))
+    plan = coverage.site_gains(matrix, None, ["request_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
 
 
 def test_daily_tables_of_hand_made_rows(spark):
