@@ -10,8 +10,8 @@ objective is submodular, so greedy is within 1 - 1/e of the optimum.
 
 All requests of a batch advance together, one Spark aggregation per step:
 
-* the matrix is checkpointed once, dealt by (request, site), so summing the
-  gains of a step needs no shuffle of it;
+* the matrix is kept dealt by (request, site) while the steps run, so summing
+  the gains of a step needs no shuffle of it;
 * miss per (request, item) is recomputed from the chosen sites, never chained
   from the last step, so the plan has the same size at every step; it is
   broadcast when the number of (request, item) pairs, counted once, is small;
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecover.session import checkpoint_root, materialize
+from sitecover.session import materialize
 
 TIE_DIGITS = 9
 BROADCAST_MISS_ROWS = 2_000_000
@@ -74,24 +74,23 @@ def miss_from_chosen(matrix: DataFrame, chosen: DataFrame, groups: Sequence[str]
             .agg(F.product(F.lit(1.0) - F.col("p")).alias("miss")))
 
 
-def prepare_matrix(matrix: DataFrame, groups: Sequence[str] = ("request_id",)) -> DataFrame:
-    """Checkpoint the matrix, dealt by group and site, for the repeated scans of the loop."""
-    checkpoint_root(matrix.sparkSession)
+def dealt_by_site(matrix: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The matrix persisted with the rows of each (group, site) together, for repeated sums."""
     return (matrix.select(*groups, "locality_id", "common_name", "p")
-            .repartition(*groups, "locality_id").checkpoint())
+            .repartition(*groups, "locality_id").persist())
 
 
-def greedy_select(matrix: DataFrame, limits: DataFrame, groups: Sequence[str] = ("request_id",),
-                  prepared: bool = False) -> DataFrame:
+def greedy_select(matrix: DataFrame, limits: DataFrame,
+                  groups: Sequence[str] = ("request_id",)) -> DataFrame:
     """Greedy choice per group; returns (groups, rank, locality_id, marginal_gain).
 
     ``matrix``: groups + (locality_id, common_name, p).  ``limits``: groups + k
     (sites to choose; 0 or less chooses nothing).  Needs a checkpoint folder
-    (``spark.checkpoint.dir``) shared by all executors.  ``prepared``: the
-    matrix comes from :func:`prepare_matrix` with the same groups.
+    (``spark.checkpoint.dir``) shared by all executors.  Give a written matrix:
+    what a lost executor held is then read again, not computed again.
     """
     groups = list(groups)
-    m = matrix if prepared else prepare_matrix(matrix, groups)
+    m = dealt_by_site(matrix, groups)
     n_items = m.select(*groups, "common_name").distinct().count()
     unfinished, n_unfinished = materialize(
         limits.select(*groups, F.col("k").cast("int").alias("k")).filter(F.col("k") > 0), "limits")
@@ -119,6 +118,7 @@ def greedy_select(matrix: DataFrame, limits: DataFrame, groups: Sequence[str] =
         unfinished = (chosen.filter((F.col("rank") == step) & (F.col("k") > step))
                       .select(*groups, "k"))
         n_unfinished = unfinished.count()
+    m.unpersist()
     return chosen.drop("k")
 
 

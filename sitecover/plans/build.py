@@ -1,16 +1,23 @@
 """Jobs of the frequency build, from the raw observation log.
 
 Every function takes ``(spark, data_dir)``, reads ``observations`` from the
-folder and returns a lazy DataFrame; nothing runs until an action.
+folder and returns a DataFrame.  The builds and the quarantine write their tables
+to the session's checkpoint folder when called, and return what they read back.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecover.operators import dedup, frequency, sites, staging
+from sitecover.plans.tables import read_frequency_table, run_frequency_build
+from sitecover.session import materialize, scratch_path
 from sitecover.sources.files import read_table
 
+log = logging.getLogger(__name__)
+
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
@@ -21,7 +28,8 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return dedup.party_dedup(staged(spark, data_dir), columns)
+    """Deduplicated rows of a build, which leaves unreadable raw rows to the quarantine."""
+    return dedup.party_dedup(staging.stage_readable(observations(spark, data_dir)), columns)
 
 
 def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def staging_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows (one per failing column) whose numeric or flag text cannot be read."""
-    return staging.validation_failures(observations(spark, data_dir))
+    return materialize(staging.validation_failures(observations(spark, data_dir)), "quarantine")[0]
 
 
 def duplicate_observation_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +59,7 @@ def duplicate_observation_records(spark: SparkSession, data_dir: str) -> DataFra
 
 def party_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows without the copies of an item made by other party members."""
-    return deduplicated(spark, data_dir)
+    return dedup.party_dedup(staged(spark, data_dir))
 
 
 def years_per_site_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +110,23 @@ def rolling_counts_circular(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_counts(spark, data_dir, "circular")
 
 
-def frequency_build(spark: SparkSession, data_dir: str, edge: str = "year_end") -> DataFrame:
-    """Rolling detection frequency and Wilson lower bound per site, item and day."""
+def frequency_rows(spark: SparkSession, data_dir: str, edge: str = "year_end") -> DataFrame:
+    """The rows of the frequency table, computed without writing it."""
     return frequency.rolling_frequency(rolling_counts(spark, data_dir, edge))
 
 
+def frequency_build(spark: SparkSession, data_dir: str, edge: str = "year_end") -> DataFrame:
+    """Rolling detection frequency and Wilson lower bound per site, item and day.
+
+    Writes every table of the build, reports the rows read, and reads the frequency table back.
+    """
+    result = run_frequency_build(spark, observations(spark, data_dir),
+                                 scratch_path(spark, "build"), edge)
+    log.info("%d rows read, %d quarantined, tables in %s",
+             result.rows_read, result.quarantined, result.folder)
+    return read_frequency_table(spark, f"{result.folder}/rolling_frequency")
+
+
 def frequency_build_circular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency table with the window wrapping fully around the year."""
     return frequency_build(spark, data_dir, "circular")
@@ -135,7 +155,7 @@ def site_item_lookup(spark: SparkSession, data_dir: str, locality: str | None =
     Without arguments it looks up the most recorded item at the busiest
     locality of the log, as a quick check of a fresh build.
     """
-    freq = frequency_build(spark, data_dir)
+    freq = frequency_rows(spark, data_dir)
     if locality is None or common_name is None:
         pick = sites.busiest_site_item(deduplicated(spark, data_dir,
                                                     ["locality", "common_name"]))
@@ -145,7 +165,7 @@ def site_item_lookup(spark: SparkSession, data_dir: str, locality: str | None =
 
 def best_days_per_site_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day of year with the highest Wilson bound per site and item."""
-    return sites.best_days_per_site_item(frequency_build(spark, data_dir))
+    return sites.best_days_per_site_item(frequency_rows(spark, data_dir))
 
 
 def approx_daily_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +182,6 @@ def approx_items_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_items_per_site(kept)
 
 
-
-
 LEARNED_INPUT_COLUMNS = frequency.FREQUENCY_INPUT_COLUMNS + ["duration_minutes", "observation_type"]
 
 
@@ -187,7 +205,6 @@ def frequency_and_sites(spark: SparkSession, data_dir: str, edge: str = "year_en
     The deduplicated rows (only the columns both need) are written once and
     both tables derive from them.
     """
-    from sitecover.session import materialize
     rows, _ = materialize(deduplicated(spark, data_dir, TRIP_INPUT_COLUMNS), "dedup-trip-rows")
     freq = frequency.frequencies_from_dedup(rows, edge, written=True)
     return freq, sites.site_dimension(rows.select(*sites.SITE_INPUT_COLUMNS))

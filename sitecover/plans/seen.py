@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecover.operators import personal
+from sitecover.session import materialize
 from sitecover.sources.files import read_table
 
 
@@ -18,8 +19,9 @@ def stage_personal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seen_list_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's first observation of every countable item."""
-    return personal.seen_list_build(personal.stage_personal(_exports(spark, data_dir)))
+    """Each user's first observation of every countable item, written and read back."""
+    rows = personal.seen_list_build(personal.stage_personal(_exports(spark, data_dir)))
+    return materialize(rows, "seen-lists")[0]
 
 
 def normalize_seen_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,8 +163,8 @@ def plan_trips(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
     """
     if not sites_stored:
         site_dim, _ = materialize(site_dim, "sites")
-    matrix = coverage.prepare_matrix(build_matrix(freq, site_dim, requests, seen))
-    chosen = coverage.greedy_select(matrix, request_limits(requests), prepared=True)
+    matrix, _ = materialize(build_matrix(freq, site_dim, requests, seen), "matrix")
+    chosen = coverage.greedy_select(matrix, request_limits(requests))
     return TripPlan(requests, matrix, chosen, site_dim)
 
 

@@ -15,7 +15,7 @@ from sitecover.plans import build
 from sitecover.plans.tables import (
     TripPlan, build_matrix, plan_trips, request_limits, run_frequency_build, run_trip_optimize,
 )
-from sitecover.session import scratch_path
+from sitecover.session import materialize, scratch_path
 from sitecover.sources.files import read_table
 
 
@@ -51,7 +51,7 @@ def request_geo_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_day_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best detection probability per request, site and item over the request's days."""
-    return candidates.best_day_probability(build.frequency_build(spark, data_dir),
+    return candidates.best_day_probability(build.frequency_rows(spark, data_dir),
                                            expand_request_days(spark, data_dir))
 
 
@@ -62,7 +62,7 @@ def request_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's matrix as a wide table, one column per item."""
-    return candidates.pivot_matrix(_matrix(spark, data_dir))
+    return candidates.pivot_matrix(materialize(_matrix(spark, data_dir), "matrix")[0])
 
 
 def first_pick_gains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def first_pick_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def second_pick_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marginal gains of the other sites after the best first pick."""
-    return coverage.second_pick_gains(_matrix(spark, data_dir))
+    return coverage.second_pick_gains(materialize(_matrix(spark, data_dir), "matrix")[0])
 
 
 def greedy_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +106,8 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request: the full answer as one JSON document."""
-    return _plan(spark, data_dir).report
+    """Per request: the full answer as one JSON document, written and read back."""
+    return materialize(_plan(spark, data_dir).report, "trip-reports")[0]
 
 
 def trip_optimize(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -141,13 +141,13 @@ def optimize_with_export_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_seen_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seen-list names that match no item of the frequency table."""
     return candidates.unknown_seen_names(_seen(spark, data_dir),
-                                         build.frequency_build(spark, data_dir))
+                                         build.frequency_rows(spark, data_dir))
 
 
 def two_round_greedy_sites(spark: SparkSession, data_dir: str, splits: int = 4) -> DataFrame:
     """Greedy within hash splits of the candidates, then greedy over the winners."""
     freq, site_dim = build.frequency_and_sites(spark, data_dir)
-    matrix = coverage.prepare_matrix(build_matrix(freq, site_dim, _requests(spark, data_dir),
-                                                  _seen(spark, data_dir)))
+    matrix, _ = materialize(build_matrix(freq, site_dim, _requests(spark, data_dir),
+                                         _seen(spark, data_dir)), "matrix")
     chosen = coverage.two_round_greedy(matrix, request_limits(_requests(spark, data_dir)), splits)
     return TripPlan(_requests(spark, data_dir), matrix, chosen, site_dim).sites

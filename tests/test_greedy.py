@@ -151,10 +151,13 @@ def test_ties_are_judged_on_nine_decimals(spark):
     assert picks == {1: 2, 2: 4}
 
 
-def test_prepared_matrix_is_not_shuffled_again(spark):
-    matrix = coverage.prepare_matrix(_matrix(spark, {(1, 1, "a"): 0.5, (1, 2, "a"): 0.4, (2, 1, "b"): 0.3}))
-    plan = coverage.site_gains(matrix, None, ["request_id"])._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+def test_steps_do_not_shuffle_the_matrix(spark):
+    matrix = coverage.dealt_by_site(
+        _matrix(spark, {(1, 1, "a"): 0.5, (1, 2, "a"): 0.4, (2, 1, "b"): 0.3}), ["request_id"])
+    matrix.count()  # as the greedy loop does first: planning then knows how the kept rows lie
+    plan = coverage.site_gains(matrix, None, ["request_id"])._jdf.queryExecution().executedPlan()
+    assert "ENSURE_REQUIREMENTS" not in plan.toString()
+    matrix.unpersist()
 
 
 def test_daily_tables_of_hand_made_rows(spark):
