@@ -45,10 +45,18 @@ def test_release_without_countable_rows_changes_nothing(spark):
     run_frequency_build(spark, _log(spark, FIRST), folder)
     before = sorted(frequency_table(spark, folder).collect())
     private = [_row(21, 1, "2021-05-01", locality_type="P"), _row(22, 1, "2021-05-02", latitude="unreadable")]
-    assert refresh_frequency_table(spark, folder, _log(spark, private), "private")
+    assert not refresh_frequency_table(spark, folder, _log(spark, private), "private")
     assert sorted(frequency_table(spark, folder).collect()) == before
 
 
+def test_first_release_may_have_no_countable_row(spark):
+    folder = scratch_path(spark, "first-empty")
+    private = [_row(21, 1, "2021-05-01", locality_type="P")]
+    assert not refresh_frequency_table(spark, folder, _log(spark, private), "private")
+    assert refresh_frequency_table(spark, folder, _log(spark, FIRST), "first")
+    assert {r.locality_id for r in frequency_table(spark, folder).collect()} == {1, 2}
+
+
 def test_unreadable_rows_are_left_out_of_every_build(spark):
     from sitecover.plans import build
 
