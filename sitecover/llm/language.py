@@ -126,10 +126,17 @@ def identify(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
 
 
 def train(docs: DataFrame, learn, per_language: int = TEXTS_PER_LANGUAGE) -> ContextTrees | None:
-    """Trees from at most ``per_language`` texts of each ``lang`` for which ``learn`` holds."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (docs.where(learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-              .select("doc_id", "lang").withColumn("n", F.row_number().over(first))
+    """Trees from at most ``per_language`` texts of each ``lang`` for which ``learn`` holds.
+
+    They are the first in hash order. Counts by language tell how far along that order to
+    look, twice as far as needed on average, so that no task ranks a whole frequent language.
+    """
+    known = (docs.where(learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+             .select("doc_id", "lang", F.xxhash64("doc_id").alias("place")))
+    first = Window.partitionBy("lang").orderBy("place", "doc_id")
+    sample = (known.join(F.broadcast(known.groupBy("lang").count()), "lang")  # a row per language, as in the model
+              .where((F.col("place") / 2.0 ** 64 + 0.5) * F.col("count") <= 2 * per_language)
+              .withColumn("n", F.row_number().over(first))
               .where(F.col("n") <= per_language).select("doc_id").distinct())
     texts: dict[str, list[str]] = {}
     rows = docs.where("lang is not null and text is not null").join(F.broadcast(sample), "doc_id")
