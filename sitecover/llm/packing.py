@@ -10,7 +10,9 @@ sequences whose lengths are powers of two, so no sequence needs padding.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,10 @@ from pyspark.sql import functions as F
 WINDOW_TOKENS = 4096
 # More open windows than this are filled up by cutting their documents.
 MOST_OPEN = 4096
-CACHED_WORDS = 500_000
+CACHED_WORDS = 750_000
+MARK = "\x01"  # stands between words that are tokenised together; a token of its own
+# Punctuation that may close a word; special tokens such as <|end|> end with none of it.
+CLOSING = "".join(set(string.punctuation) - set("<|>"))
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -110,7 +115,12 @@ class Packer:
 
 
 class WordEncoder:
-    """Token ids of texts for tokenizers that drop white space, with ids kept per word."""
+    """Token ids of texts, with ids kept per word.
+
+    For tokenizers that drop white space and split letters and digits from punctuation.
+    Invented and rare words are common, so a word's closing punctuation is looked up apart
+    from the word, and words not met before go to the tokenizer as one marked text.
+    """
 
     def __init__(self, tokenizer_file: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -118,18 +128,48 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end = np.array([end_id], "<u4").tobytes()
-        self.known: dict[str, bytes] = {}
+        self.mark, = self._ids(MARK)
+        self.known: dict[str, bytes] = {}  # by word as it stands in the text
+        self.parts: dict[str, bytes] = {}  # by word without closing punctuation, and by the latter
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        self.parts.update((part, self._ids(part).tobytes()) for part in parts if MARK in part)
+        plain = [part for part in parts if MARK not in part]
+        for low in range(0, len(plain), 1000):
+            some = plain[low:low + 1000]
+            ids = self._ids(f" {MARK} ".join(some))
+            ends = 4 * np.flatnonzero(ids == self.mark)
+            joined = ids.tobytes()
+            self.parts.update((part, joined[start:end]) for part, start, end in
+                              zip(some, [0, *(ends + 4).tolist()], [*ends.tolist(), len(joined)]))
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.parts) > CACHED_WORDS:
+            self.parts.clear()
+        bare = [word.rstrip(CLOSING) for word in words]
+        bare = [short if short[-1:].isalnum() else word for short, word in zip(bare, words)]
+        closing = [word[len(short):] for short, word in zip(bare, words)]
+        self._learn_parts(list(set(bare).union(closing).difference(self.parts)))
+        self.known.update((word, self.parts[short] + self.parts[rest])
+                          for word, short, rest in zip(words, bare, closing))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(list(set().union(*words).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, own)) + self.end for own in words]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """The encoder of this Python process, so that tasks run one after another share its words."""
+    return WordEncoder(tokenizer_file, end_id)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
                    window: int = WINDOW_TOKENS) -> DataFrame:
     """Pieces of every document, placed in sequences of at most ``window`` tokens.
@@ -138,10 +178,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
     alone.  Per piece: ``start`` in its document, ``length``, ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, and ``ids`` (little-endian 32-bit numbers).
     All sequences are full or as long as a power of two.  The tokenizer must treat white
-    space as a separator only; its file must be readable on the executors.
+    space as a separator only and split letters from punctuation; its file must be readable
+    on the executors.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, end_id)
+        encoder = word_encoder(tokenizer_file, end_id)
         next_id = TaskContext.get().partitionId() << 36
         done: list[tuple] = []
 

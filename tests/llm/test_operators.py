@@ -101,6 +101,19 @@ def test_token_counts_equal_the_library(docs, texts):
         assert sum(model.count(token_counts.pre_tokens(text))) == len(library.encode(text))
 
 
+def test_word_ids_equal_the_tokenizers():
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts with marks, special strings and closing punctuation of every kind.
+    texts = ["", " ", "Word, word. word!? It's\tI'll\u00a0go...", "a\x01b \x01 c\x01.", "x<|endoftext|>y. <|endoftext|>, 9\u00bd.",
+             "'s 't. e\u0301. \u03a3\u03a3, #$% (a) \"b\".", "\n\nword,,\nword"]
+    expected = [e.ids + [2] for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    found = packing.WordEncoder(path, 2).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 def test_packing_round_trip(docs, empty, texts):
     import numpy as np
     import tokenizers
