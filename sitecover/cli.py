@@ -8,6 +8,7 @@ build     raw log (tab-separated export, or a Parquet table of text columns)
 refresh   add a log release to a build folder, recomputing affected sites only
 optimize  answer a Parquet table of trip requests (+ seen lists) from a build
           folder -> trip_sites, trip_targets, trip_combined, trip_summary
+areas     counties and states of a build folder, with their sites -> table
 seen      personal export CSV files (one per user) -> seen-list table
 """
 
@@ -18,7 +19,7 @@ import json
 
 from sitecover.operators import personal
 from sitecover.plans.releases import refresh_frequency_table
-from sitecover.plans.tables import run_frequency_build, run_trip_optimize
+from sitecover.plans.tables import read_filter_options, run_frequency_build, run_trip_optimize
 from sitecover.session import make_session
 from sitecover.sources.files import read_observation_log, read_personal_exports, write_table
 
@@ -48,6 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     o.add_argument("requests")
     o.add_argument("seen")
     o.add_argument("out")
+    a = sub.add_parser("areas")
+    a.add_argument("folder")
+    a.add_argument("out")
     s = sub.add_parser("seen")
     s.add_argument("exports")
     s.add_argument("out")
@@ -65,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "optimize":
         run_trip_optimize(spark, args.folder, spark.read.parquet(args.requests),
                           spark.read.parquet(args.seen), args.out)
+    elif args.command == "areas":
+        write_table(read_filter_options(spark, args.folder), args.out)
     elif args.command == "seen":
         staged = personal.stage_personal(read_personal_exports(spark, args.exports))
         write_table(personal.seen_list_build(staged), args.out)

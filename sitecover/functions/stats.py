@@ -36,3 +36,10 @@ def wilson_lower_bound(k, n, z: float = WILSON_Z, z_squared: float = WILSON_Z_SQ
             .when(k == 0, F.lit(0.0))
             .when(radicand < 0, F.lit(None).cast("double"))
             .otherwise(bound))
+
+
+def wilson_upper_bound(k, n, z: float = WILSON_Z, z_squared: float = WILSON_Z_SQUARED) -> Column:
+    """Upper Wilson score bound of k/n; NULL where the lower bound is NULL."""
+    p, nd = rolling_ratio(k, n), F.col(n).cast("double")
+    radicand = F.try_divide(p * (1 - p), nd) + F.try_divide(F.lit(z_squared / 4), nd * nd)
+    return F.when(radicand >= 0, (p + z_squared / 2 / nd + z * F.sqrt(radicand)) / (1 + z_squared / nd))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecover.operators import candidates, coverage, dedup, frequency, report, sites, staging
+from sitecover.operators import areas, candidates, coverage, dedup, frequency, report, sites, staging
 from sitecover.session import materialize
 from sitecover.sources.files import write_table
 
@@ -72,6 +72,11 @@ def read_frequency_table(spark: SparkSession, path: str) -> DataFrame:
             .select(*frequency.FREQUENCY_COLUMNS))
 
 
+def read_filter_options(spark: SparkSession, folder: str) -> DataFrame:
+    """The counties and states of a build folder, with the number of sites in each."""
+    return areas.filter_options(spark.read.parquet(f"{folder}/deduplicated"))
+
+
 @dataclass
 class BuildResult:
     rows_read: int

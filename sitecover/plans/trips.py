@@ -32,7 +32,8 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_matrix(freq, site_dim, _requests(spark, data_dir), _seen(spark, data_dir))
 
 
-def _plan(spark: SparkSession, data_dir: str, seen: DataFrame | None = None) -> TripPlan:
+def trip_plan(spark: SparkSession, data_dir: str, seen: DataFrame | None = None) -> TripPlan:
+    """The answers to all requests of the folder; ``seen`` replaces its seen lists."""
     freq, site_dim = build.frequency_and_sites(spark, data_dir)
     return plan_trips(freq, site_dim, _requests(spark, data_dir),
                       seen if seen is not None else _seen(spark, data_dir))
@@ -77,37 +78,37 @@ def second_pick_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greedy_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to k sites per request, chosen greedily for expected new items."""
-    return _plan(spark, data_dir).sites
+    return trip_plan(spark, data_dir).sites
 
 
 def miss_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of missing each unseen item at every chosen site."""
-    return _plan(spark, data_dir).miss
+    return trip_plan(spark, data_dir).miss
 
 
 def combined_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of finding each unseen item at one or more chosen sites."""
-    return _plan(spark, data_dir).combined
+    return trip_plan(spark, data_dir).combined
 
 
 def target_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen items at each chosen site with their own probability there."""
-    return _plan(spark, data_dir).targets
+    return trip_plan(spark, data_dir).targets
 
 
 def top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 25 rounded target items per chosen site."""
-    return report.top_targets(_plan(spark, data_dir).targets)
+    return report.top_targets(trip_plan(spark, data_dir).targets)
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: expected new items, candidate counts, dates, filter text."""
-    return _plan(spark, data_dir).summary
+    return trip_plan(spark, data_dir).summary
 
 
 def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: the full answer as one JSON document, written and read back."""
-    return materialize(_plan(spark, data_dir).report, "trip-reports")[0]
+    return materialize(trip_plan(spark, data_dir).report, "trip-reports")[0]
 
 
 def trip_optimize(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -135,7 +136,7 @@ def export_seen_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optimize_with_export_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip summaries with seen lists extended by the user's uploaded export."""
-    return _plan(spark, data_dir, seen=export_seen_names(spark, data_dir)).summary
+    return trip_plan(spark, data_dir, seen=export_seen_names(spark, data_dir)).summary
 
 
 def unknown_seen_names(spark: SparkSession, data_dir: str) -> DataFrame:

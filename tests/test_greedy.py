@@ -76,7 +76,7 @@ def test_certain_item_stops_counting(spark):
 
 
 def test_greedy_matches_brute_force_on_tables(spark, sf001):
-    plan = trips._plan(spark, sf001)
+    plan = trips.trip_plan(spark, sf001)
     matrix = plan.matrix.toPandas()
     chosen = coverage.greedy_select(
         plan.matrix, trips.request_limits(trips._requests(spark, sf001))).toPandas()
@@ -109,7 +109,7 @@ def test_greedy_within_bound_of_optimum(spark):
 
 
 def test_summary_totals_match_combined(spark, sf001):
-    plan = trips._plan(spark, sf001)
+    plan = trips.trip_plan(spark, sf001)
     summary = {r.request_id: r.total_expected_lifers for r in plan.summary.collect()}
     combined = plan.combined.groupBy("request_id").sum("probability").collect()
     for r in combined:

@@ -28,7 +28,7 @@ def test_independent_of_partition_count(spark, sf001):
 
 
 def test_trip_laws(spark, sf001):
-    plan = trips._plan(spark, sf001)
+    plan = trips.trip_plan(spark, sf001)
     sites = plan.sites.orderBy("request_id", "rank").collect()
     by_request = {}
     for r in sites:
