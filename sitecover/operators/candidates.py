@@ -5,20 +5,19 @@ Its matrix holds, for every allowed site and every unseen item, the best
 Wilson lower bound over the request's days (a maximum, not a union: staying
 longer does not add chances), kept when above 0.
 
-Scale notes.  Requests are joined to the frequency table on the day of year,
-a key with only 366 values: a hash join on it would use at most 366 tasks, so
-the request-day table is broadcast when its measured row count is small and
-otherwise both sides are salted (frequency rows by a hash of site and item,
-request days replicated per salt).  Listing the sites a request may visit joins
-on (kind, value) keys with the same salting, so the "all areas" key, shared
-by every site, does not land in one task; the matrix itself checks each
-request's filter key on the rows instead of building that list.  Geography and seen-list filters run before the
-per-(request, site, item) maximum, on the keys of that maximum.
+Scale notes.  Requests with the same dates and area are answered together.  They
+meet the frequency rows on day and area at once, so a county's request never
+touches rows of other counties, and areas that nobody asks for drop out before
+that.  The day table is broadcast when its measured row count is small; otherwise
+both sides are salted (frequency rows by a hash of site and item, request days
+replicated per salt), since days and areas have few values.  Listing the sites a
+request may visit joins on the area with the same salting, so the "all areas"
+key, shared by every site, does not land in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Request-day rows up to which the request-day table is broadcast.
@@ -55,13 +54,18 @@ def _given(c):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def request_geo_keys(requests: DataFrame) -> DataFrame:
-    """(request_id, kind, value): the one site attribute a request filters on."""
+def _area() -> tuple[Column, Column]:
+    """Kind and value of the one site attribute a request filters on."""
     kind = (F.when(_given("county"), F.lit("county"))
             .when(_given("state"), F.lit("state")).otherwise(F.lit("all")))
     value = (F.when(_given("county"), F.col("county"))
              .when(_given("state"), F.col("state")).otherwise(F.lit("")))
-    return requests.select("request_id", kind.alias("kind"), value.alias("value"))
+    return kind.alias("kind"), value.alias("value")
+
+
+def request_geo_keys(requests: DataFrame) -> DataFrame:
+    """(request_id, kind, value): the one site attribute a request filters on."""
+    return requests.select("request_id", *_area())
 
 
 def site_geo_keys(site_dim: DataFrame) -> DataFrame:
@@ -94,8 +98,9 @@ def request_geo_sites(requests: DataFrame, site_dim: DataFrame) -> DataFrame:
     return joined.select("request_id", "locality_id")
 
 
-def _with_request_days(freq: DataFrame, request_days: DataFrame) -> DataFrame:
-    """Frequency rows paired with every request covering their day.
+def _with_request_days(freq: DataFrame, request_days: DataFrame,
+                       keys: tuple[str, ...] = ("day_of_year",)) -> DataFrame:
+    """Frequency rows paired with every request that covers their day and equals them in ``keys``.
 
     The distinct requested days (at most 366 numbers) become an ``IN`` filter
     that reaches the Parquet scan of a stored table, whose files are sorted
@@ -104,13 +109,13 @@ def _with_request_days(freq: DataFrame, request_days: DataFrame) -> DataFrame:
     wanted = sorted(r[0] for r in request_days.select("day_of_year").distinct().collect())
     freq = freq.filter(F.col("day_of_year").isin(wanted))
     if request_days.count() <= BROADCAST_REQUEST_DAYS:
-        return freq.join(F.broadcast(request_days), "day_of_year")
-    return salted_join(freq, request_days, ["day_of_year"], ["locality_id", "common_name"])
+        return freq.join(F.broadcast(request_days), list(keys))
+    return salted_join(freq, request_days, list(keys), ["locality_id", "common_name"])
 
 
-def _best_p(rows: DataFrame) -> DataFrame:
+def _best_p(rows: DataFrame, request: str = "request_id") -> DataFrame:
     bound = F.col("wilson_lower_bound")
-    return (rows.groupBy("request_id", "locality_id", "common_name")
+    return (rows.groupBy(request, "locality_id", "common_name")
             .agg(F.max(F.when(bound.isNotNull(), F.greatest(bound, F.lit(0.0)))).alias("best_p")))
 
 
@@ -122,38 +127,24 @@ def best_day_probability(freq: DataFrame, request_days: DataFrame) -> DataFrame:
     return _best_p(rows)
 
 
-def _request_filters(requests: DataFrame) -> DataFrame:
-    """One (request_id, kind, value) row per request, broadcast when the batch is small."""
-    keys = request_geo_keys(requests)
-    if requests.count() <= BROADCAST_REQUEST_DAYS:
-        return F.broadcast(keys)
-    return keys
-
-
-def request_matrix(freq: DataFrame, request_days: DataFrame, requests: DataFrame,
-                   site_dim: DataFrame, seen: DataFrame) -> DataFrame:
+def request_matrix(freq: DataFrame, requests: DataFrame, site_dim: DataFrame,
+                   seen: DataFrame) -> DataFrame:
     """(request_id, locality_id, common_name, p): unseen items at allowed sites, p > 0.
 
-    Each site's county and state are attached to the frequency rows once
-    (before the rows are paired with requests), and each request's single
-    filter key is checked on the row, so no (request, allowed site) pairs
-    table is built (for "all areas" requests that would be every site per
-    request).  Site and seen-list filters run before the per-(request, site,
-    item) maximum; they are keys of it, so the result is the same.
+    The best day is found once per distinct trip (dates and area).  Only then are the
+    requests attached and the items that each traveller has seen removed.
     """
-    attrs = (site_dim.filter(F.col("locality_id").isNotNull())
-             .select("locality_id", F.col("county").alias("_county"),
-                     F.col("state").alias("_state")))
+    asked = requests.select("request_id", F.struct("start_date", "end_date", *_area()).alias("trip"))
+    trips = asked.select("trip").distinct()
+    days = (expand_request_days(trips.select(F.col("trip").alias("request_id"), "trip.start_date", "trip.end_date"))
+            .select(F.col("request_id").alias("trip"), "request_id.kind", "request_id.value", "day_of_year"))
+    areas = site_geo_keys(site_dim).join(trips.select("trip.kind", "trip.value").distinct(),
+                                         ["kind", "value"], "left_semi")
     located = (freq.select("locality_id", "common_name", "day_of_year", "wilson_lower_bound")
-               .join(attrs, "locality_id"))
-    rows = _with_request_days(located, request_days)
-    kind, value = F.col("kind"), F.col("value")
-    allowed = (rows.join(_request_filters(requests), "request_id")
-               .filter((kind == "all") | ((kind == "county") & (F.col("_county") == value))
-                       | ((kind == "state") & (F.col("_state") == value))))
-    unseen = allowed.join(seen.select("request_id", "common_name"),
-                          ["request_id", "common_name"], "left_anti")
-    return (_best_p(unseen).filter(F.col("best_p") > 0)
+               .join(areas, "locality_id"))
+    best = _best_p(_with_request_days(located, days, ("day_of_year", "kind", "value")), "trip")
+    return (best.filter(F.col("best_p") > 0).join(asked, "trip")
+            .join(seen.select("request_id", "common_name"), ["request_id", "common_name"], "left_anti")
             .select("request_id", "locality_id", "common_name", F.col("best_p").alias("p")))
 
 

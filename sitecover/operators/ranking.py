@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sitecover.session import materialize
+
+PLACE_BITS = 33  # of monotonically_increasing_id: the row's place in its partition
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` across the whole DataFrame.
 
-    The rows are range-partitioned and sorted, then ``zipWithIndex`` numbers
-    them: one small job counts the rows of each partition, and every task
-    numbers its own rows from the offset of its partition.  No task ever
-    holds more than its own partition.
+    The sorted rows are written once with their partition and place in it.  A row's
+    position is its place plus the rows of all partitions before; only these counts,
+    one per partition, meet in one window.
     """
-    ordered = df.orderBy(*order)
-    schema = T.StructType(list(ordered.schema.fields) + [T.StructField(name, T.IntegerType(), False)])
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return ordered.sparkSession.createDataFrame(numbered, schema)
+    rows, _ = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "ordered")
+    rows = rows.select(*df.columns, F.shiftright("_id", PLACE_BITS).alias("_part"),
+                       F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("_place"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_part").agg(F.count("*").alias("rows"))
+               .select("_part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_before")))
+    return (rows.join(F.broadcast(offsets), "_part")
+            .select(*df.columns, (F.col("_before") + F.col("_place") + 1).cast("int").alias(name)))

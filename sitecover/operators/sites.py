@@ -29,7 +29,7 @@ def site_dimension(dedup: DataFrame) -> DataFrame:
 def list_counties(dedup: DataFrame) -> DataFrame:
     """Distinct counties (NULL included once), numbered in code-point order, NULL last."""
     counties = dedup.select("county").distinct()
-    return global_positions(counties, [F.col("county").asc_nulls_last()])
+    return global_positions(counties, [F.col("county").asc_nulls_last()]).orderBy("position")
 
 
 def sites_with_several_names(dedup: DataFrame) -> DataFrame:

@@ -156,8 +156,7 @@ def request_limits(requests: DataFrame) -> DataFrame:
 
 def build_matrix(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
                  seen: DataFrame) -> DataFrame:
-    days = candidates.expand_request_days(requests)
-    return candidates.request_matrix(freq, days, requests, site_dim, seen)
+    return candidates.request_matrix(freq, requests, site_dim, seen)
 
 
 def plan_trips(freq: DataFrame, site_dim: DataFrame, requests: DataFrame,
@@ -178,9 +177,9 @@ def run_trip_optimize(spark: SparkSession, build_folder: str, requests: DataFram
     """Answer a batch of requests from a stored build; write the answer tables.
 
     Writes ``trip_sites``, ``trip_targets``, ``trip_combined``,
-    ``trip_summary`` (Parquet) and ``trip_reports`` (text, one JSON document
-    per request and line) under ``out_folder``, each replaced as a whole, so
-    a rerun after a stop yields the same tables.
+    ``trip_summary`` and ``trip_reports`` (``request_id`` and its JSON document)
+    under ``out_folder``, each replaced as a whole, so a rerun after a stop
+    yields the same tables.
     """
     freq = read_frequency_table(spark, f"{build_folder}/rolling_frequency")
     site_dim = read_sites_table(spark, f"{build_folder}/sites")
@@ -189,5 +188,5 @@ def run_trip_optimize(spark: SparkSession, build_folder: str, requests: DataFram
     write_table(plan.targets, f"{out_folder}/trip_targets")
     write_table(plan.combined, f"{out_folder}/trip_combined")
     write_table(plan.summary, f"{out_folder}/trip_summary")
-    plan.report.select("report").write.mode("overwrite").text(f"{out_folder}/trip_reports")
+    write_table(plan.report, f"{out_folder}/trip_reports")
     return plan

@@ -6,9 +6,10 @@ All rows are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitecover.functions.stats import wilson_lower_bound
-from sitecover.operators import candidates, dedup, frequency, personal, staging
+from sitecover.operators import candidates, dedup, frequency, personal, ranking, staging
 from sitecover.schemas import OBSERVATION_LOG_COLUMNS, RAW_OBSERVATION_NAMES, RAW_OBSERVATION_SCHEMA
 from sitecover.sources.files import read_observation_log, read_personal_exports
 
@@ -210,3 +211,28 @@ def test_seen_names_normalised(spark):
     assert got == ["Item A", "Item D"]
 
 
+
+
+def test_request_matrix_by_area_day_and_seen_list(spark):
+    freq = spark.createDataFrame(
+        [(site, item, day, bound) for site in (1, 2, 3) for item, day, bound in
+         (("a", 10, 0.2), ("a", 11, 0.5), ("a", 40, 0.9), ("b", 10, 0.1), ("c", 10, -0.1), ("c", 11, None))],
+        "locality_id long, common_name string, day_of_year int, wilson_lower_bound double")
+    sites = spark.createDataFrame([(1, "K", "S"), (2, "M", "S"), (3, None, "T")],
+                                  "locality_id long, county string, state string")
+    start, end = dt.date(2024, 1, 10), dt.date(2024, 1, 11)
+    requests = spark.createDataFrame(
+        [(1, start, end, "K", "T"), (2, start, end, "", "S"), (3, start, end, None, None),
+         (4, start, end, None, None), (5, start, None, None, None), (6, start, end, "nowhere", None)],
+        "request_id long, start_date date, end_date date, county string, state string")
+    seen = spark.createDataFrame([(3, "a"), (3, "a"), (2, "b")], "request_id long, common_name string")
+    got = {tuple(r) for r in candidates.request_matrix(freq, requests, sites, seen).collect()}
+    assert got == {(1, 1, "a", 0.5), (1, 1, "b", 0.1), (2, 1, "a", 0.5), (2, 2, "a", 0.5),
+                   *((3, s, "b", 0.1) for s in (1, 2, 3)), *((4, s, "b", 0.1) for s in (1, 2, 3)),
+                   *((4, s, "a", 0.5) for s in (1, 2, 3))}
+
+
+def test_global_positions_over_partitions(spark):
+    numbers = spark.range(1000).selectExpr("999 - id as n").repartition(7)
+    got = ranking.global_positions(numbers, [F.col("n")]).collect()
+    assert len(got) == 1000 and all(r.position == r.n + 1 for r in got)

@@ -33,8 +33,9 @@ def test_build_then_optimize_and_rerun(spark, sf001):
     first = spark.read.parquet(f"{work}/answers/trip_sites").collect()
     _same(spark.read.parquet(f"{work}/answers/trip_sites"), trips.greedy_sites(spark, sf001))
     _same(spark.read.parquet(f"{work}/answers/trip_summary"), trips.trip_summary(spark, sf001))
-    reports = [json.loads(r.value) for r in spark.read.text(f"{work}/answers/trip_reports").collect()]
+    reports = [json.loads(r.report) for r in spark.read.parquet(f"{work}/answers/trip_reports").collect()]
     assert len(reports) == requests.count()
+    assert "request_id" in spark.read.parquet(f"{work}/answers/trip_reports").columns
     assert all(set(r) >= {"hotspots", "species_combined_probs", "date_range"} for r in reports)
     # a second run replaces every table with the same content
     run_frequency_build(spark, log, f"{work}/build")
