@@ -67,13 +67,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     ``df`` are replaced and the others stay, which is how a refresh swaps the
     rows of some sites.
 
-    Partitioned writes first cluster rows by the partition columns, so each
-    partition folder is written by one task (one file per partition value
-    instead of one per task and value).  Partition counts are chosen so that
-    one partition value is a task-sized slice of the table.
+    Partitioned writes first cluster rows by the partition columns, so a small
+    partition folder gets one file.  Adaptive execution splits a large one over
+    several tasks, from measured sizes.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = (df.write.mode("overwrite")
