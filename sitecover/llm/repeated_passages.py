@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ from sitecover.session import materialize
 LEAST_WORDS = 50
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
-SUFFIXES = "anchor long, row_id long, start long, before int, after int, around binary"
+SUFFIXES = "anchor long, row_id long, start long, before int, after int, around binary, first_row long"
+SETTLED = -1  # as ``before``: a repeat that is already found, with its length as ``after``
 REPEATS = "row_id long, start long, stop long, first_row long"
 
 
@@ -43,6 +45,61 @@ def minimisers(words: np.ndarray, first: np.ndarray, anchor: int, span: int) ->
     return np.unique(least[whole_ngrams(first, anchor + span - 1)])
 
 
+def _compare(reach: int, anchors, rows, before, after, around):
+    """Per suffix: least and most extension to the left within repeats, first row, is a first.
+
+    Suffixes come sorted by row and start within their anchor.  For every possible
+    extension to the left, the passages of full length are compared.
+    """
+    n = len(anchors)
+    low, high = np.full(n, reach + 1), np.full(n, -1)
+    first_row, is_first = rows.copy(), np.zeros(n, bool)
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    right = [mix(anchors)]
+    for k in range(reach):
+        right.append(mix(right[-1] * factor + around[:, reach + k]))
+    left = np.zeros(n, np.uint64)
+    for k in range(reach + 1):
+        if k:
+            left = mix(left * factor + around[:, k - 1] + np.uint64(1))
+        fits = np.flatnonzero((before >= k) & (after >= reach - k))
+        key = mix(left + right[reach - k][...] * np.uint64(3) + np.uint64(k))[fits]
+        _, head, back = np.unique(key, return_index=True, return_inverse=True)
+        head = fits[head[back]]
+        again = head != fits
+        is_first[fits[~again]] = True
+        hit = fits[again]
+        low[hit] = np.minimum(low[hit], k)
+        high[hit] = k
+        first_row[hit] = np.minimum(first_row[hit], rows[head[again]])
+    return low, high, first_row, is_first
+
+
+def _batch(anchors, rows, starts, before, after, around, first_row: pa.Array) -> pa.RecordBatch:
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(around.shape[1] * 2)
+    blob = pa.Array.from_buffers(pa.binary(), len(rows), [
+        None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(around).tobytes())])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchors.view(np.int64)), pa.array(rows, pa.int64()), pa.array(starts, pa.int64()),
+         pa.array(before, pa.int32()), pa.array(after, pa.int32()), blob, first_row],
+        names=["anchor", "row_id", "start", "before", "after", "around", "first_row"])
+
+
+def _settle(reach: int, anchors, rows, starts, before, after, around):
+    """Suffixes whose every passage occurs earlier in the same slice of the corpus, and their repeats.
+
+    Returns ``(settled, low, high, first_row)``.  Only first occurrences have to meet the
+    rest of the corpus, so a passage that fills much of it is thinned out before the shuffle.
+    """
+    order = np.lexsort((starts, rows, anchors))
+    same = anchors[order][1:] == anchors[order][:-1]
+    order = order[np.append(same, False) | np.append(False, same)]
+    low, high, first_row, is_first = _compare(
+        reach, anchors[order], rows[order], before[order], after[order], around[order].astype(np.uint64))
+    done = (high >= 0) & ~is_first
+    return order[done], low[done], high[done], first_row[done]
+
+
 def _suffixes(least: int, anchor: int):
     reach = least - anchor
 
@@ -57,57 +114,43 @@ def _suffixes(least: int, anchor: int):
             # words before the anchor, nearest first, then words after it
             offsets = np.concatenate([-np.arange(1, reach + 1), anchor + np.arange(reach)])
             around = codes[at[:, None] + offsets[None, :] + reach]
-            width = around.shape[1] * 2
-            blob = pa.py_buffer(np.ascontiguousarray(around).tobytes())
-            ends = pa.py_buffer(np.arange(len(at) + 1, dtype=np.int32) * np.int32(width))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hash_ngrams(words, anchor)[at].view(np.int64)),
-                 part.column("row_id").take(pa.array(row)), pa.array(at - first[row], pa.int64()),
-                 pa.array(np.minimum(at - first[row], reach), pa.int32()),
-                 pa.array(np.minimum(first[row + 1] - at - anchor, reach), pa.int32()),
-                 pa.Array.from_buffers(pa.binary(), len(at), [None, ends, blob])],
-                names=["anchor", "row_id", "start", "before", "after", "around"])
+            anchors = hash_ngrams(words, anchor)[at]
+            rows = part.column("row_id").to_numpy(zero_copy_only=False)[row]
+            starts = at - first[row]
+            before, after = np.minimum(starts, reach), np.minimum(first[row + 1] - at - anchor, reach)
+            settled, low, high, first_row = _settle(reach, anchors, rows, starts, before, after, around)
+            if len(settled):  # dealt by place, not by anchor
+                begin = starts[settled] - high
+                yield _batch(mix(rows[settled].astype(np.uint64) + mix(begin.astype(np.uint64))), rows[settled],
+                             begin, np.full(len(settled), SETTLED), high - low + least,
+                             np.empty((len(settled), 0), "<u2"), pa.array(first_row, pa.int64()))
+            left = np.ones(len(at), bool)
+            left[settled] = False
+            yield _batch(anchors[left], rows[left], starts[left], before[left], after[left], around[left],
+                         pa.nulls(int(left.sum()), pa.int64()))
     return build
 
 
 def _extend(least: int, anchor: int):
     """Repeated passages around suffixes that arrive sorted by anchor, row and start.
 
-    For every possible extension to the left, passages of ``least`` words are compared;
-    all but the first occurrence are repeats.  Rows of an anchor that continues in the
+    All but the first occurrence of a passage are repeats.  Rows of an anchor that continues in the
     next batch are carried over only if they hold a first occurrence, so a passage
     shared by any number of documents needs the memory of its distinct surroundings.
     """
     reach = least - anchor
 
-    def compare(anchors, rows, starts, before, after, around):
-        """Per suffix: least and most extension to the left within repeats, first row, is a first."""
-        n = len(anchors)
-        low, high = np.full(n, reach + 1), np.full(n, -1)
-        first_row, is_first = rows.copy(), np.zeros(n, bool)
-        factor = np.uint64(0x9E3779B97F4A7C15)
-        right = [mix(anchors)]
-        for k in range(reach):
-            right.append(mix(right[-1] * factor + around[:, reach + k]))
-        left = np.zeros(n, np.uint64)
-        for k in range(reach + 1):
-            if k:
-                left = mix(left * factor + around[:, k - 1] + np.uint64(1))
-            fits = np.flatnonzero((before >= k) & (after >= reach - k))
-            key = mix(left + right[reach - k][...] * np.uint64(3) + np.uint64(k))[fits]
-            _, head, back = np.unique(key, return_index=True, return_inverse=True)
-            head = fits[head[back]]
-            again = head != fits
-            is_first[fits[~again]] = True
-            hit = fits[again]
-            low[hit] = np.minimum(low[hit], k)
-            high[hit] = k
-            first_row[hit] = np.minimum(first_row[hit], rows[head[again]])
-        return low, high, first_row, is_first
-
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = None
         for batch in batches:
+            settled = pc.equal(batch.column("before"), SETTLED)
+            found = batch.filter(settled)
+            if found.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [found.column("row_id"), found.column("start"),
+                     pc.add(found.column("start"), found.column("after").cast(pa.int64())),
+                     found.column("first_row")], names=["row_id", "start", "stop", "first_row"])
+            batch = batch.filter(pc.invert(settled))
             if not batch.num_rows:
                 continue
             columns = [batch.column(c).to_numpy(zero_copy_only=False)
@@ -126,8 +169,8 @@ def _extend(least: int, anchor: int):
             shared[anchors == anchors[-1]] = True  # may continue in the next batch
             picked = np.flatnonzero(shared)
             anchors, rows, starts, before, after, around = (c[picked] for c in columns)
-            low, high, first_row, is_first = compare(
-                anchors.view(np.uint64), rows, starts, before, after, around.astype(np.uint64))
+            low, high, first_row, is_first = _compare(
+                reach, anchors.view(np.uint64), rows, before, after, around.astype(np.uint64))
             found = np.flatnonzero((high >= 0) & (picked >= old))
             if len(found):
                 yield pa.RecordBatch.from_arrays(
