@@ -24,9 +24,9 @@ from sitecover.session import materialize
 LEAST_WORDS = 50
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
-SUFFIXES = "anchor long, row_id long, start long, before int, after int, around binary, first_row long"
+SUFFIXES = "anchor long, row_id long, copy long, start long, before int, after int, around binary, first_row long"
 SETTLED = -1  # as ``before``: a repeat that is already found, with its length as ``after``
-REPEATS = "row_id long, start long, stop long, first_row long"
+REPEATS = "row_id long, copy long, start long, stop long, first_row long"
 
 
 def minimisers(words: np.ndarray, first: np.ndarray, anchor: int, span: int) -> np.ndarray:
@@ -48,7 +48,7 @@ def minimisers(words: np.ndarray, first: np.ndarray, anchor: int, span: int) ->
 def _compare(reach: int, anchors, rows, before, after, around):
     """Per suffix: least and most extension to the left within repeats, first row, is a first.
 
-    Suffixes come sorted by row and start within their anchor.  For every possible
+    Suffixes come sorted by row, copy and start within their anchor.  For every possible
     extension to the left, the passages of full length are compared.
     """
     n = len(anchors)
@@ -75,23 +75,23 @@ def _compare(reach: int, anchors, rows, before, after, around):
     return low, high, first_row, is_first
 
 
-def _batch(anchors, rows, starts, before, after, around, first_row: pa.Array) -> pa.RecordBatch:
+def _batch(anchors, rows, copies, starts, before, after, around, first_row: pa.Array) -> pa.RecordBatch:
     ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(around.shape[1] * 2)
     blob = pa.Array.from_buffers(pa.binary(), len(rows), [
         None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(around).tobytes())])
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchors.view(np.int64)), pa.array(rows, pa.int64()), pa.array(starts, pa.int64()),
-         pa.array(before, pa.int32()), pa.array(after, pa.int32()), blob, first_row],
-        names=["anchor", "row_id", "start", "before", "after", "around", "first_row"])
+        [pa.array(anchors.view(np.int64)), pa.array(rows, pa.int64()), pa.array(copies, pa.int64()),
+         pa.array(starts, pa.int64()), pa.array(before, pa.int32()), pa.array(after, pa.int32()), blob, first_row],
+        names=["anchor", "row_id", "copy", "start", "before", "after", "around", "first_row"])
 
 
-def _settle(reach: int, anchors, rows, starts, before, after, around):
+def _settle(reach: int, anchors, rows, copies, starts, before, after, around):
     """Suffixes whose every passage occurs earlier in the same slice of the corpus, and their repeats.
 
     Returns ``(settled, low, high, first_row)``.  Only first occurrences have to meet the
     rest of the corpus, so a passage that fills much of it is thinned out before the shuffle.
     """
-    order = np.lexsort((starts, rows, anchors))
+    order = np.lexsort((starts, copies, rows, anchors))
     same = anchors[order][1:] == anchors[order][:-1]
     order = order[np.append(same, False) | np.append(False, same)]
     low, high, first_row, is_first = _compare(
@@ -115,24 +115,25 @@ def _suffixes(least: int, anchor: int):
             offsets = np.concatenate([-np.arange(1, reach + 1), anchor + np.arange(reach)])
             around = codes[at[:, None] + offsets[None, :] + reach]
             anchors = hash_ngrams(words, anchor)[at]
-            rows = part.column("row_id").to_numpy(zero_copy_only=False)[row]
+            rows, copies = (part.column(c).to_numpy(zero_copy_only=False)[row] for c in ("row_id", "copy"))
             starts = at - first[row]
             before, after = np.minimum(starts, reach), np.minimum(first[row + 1] - at - anchor, reach)
-            settled, low, high, first_row = _settle(reach, anchors, rows, starts, before, after, around)
+            settled, low, high, first_row = _settle(
+                reach, anchors, rows, copies, starts, before, after, around)
             if len(settled):  # dealt by place, not by anchor
                 begin = starts[settled] - high
                 yield _batch(mix(rows[settled].astype(np.uint64) + mix(begin.astype(np.uint64))), rows[settled],
-                             begin, np.full(len(settled), SETTLED), high - low + least,
+                             copies[settled], begin, np.full(len(settled), SETTLED), high - low + least,
                              np.empty((len(settled), 0), "<u2"), pa.array(first_row, pa.int64()))
             left = np.ones(len(at), bool)
             left[settled] = False
-            yield _batch(anchors[left], rows[left], starts[left], before[left], after[left], around[left],
-                         pa.nulls(int(left.sum()), pa.int64()))
+            yield _batch(anchors[left], rows[left], copies[left], starts[left], before[left], after[left],
+                         around[left], pa.nulls(int(left.sum()), pa.int64()))
     return build
 
 
 def _extend(least: int, anchor: int):
-    """Repeated passages around suffixes that arrive sorted by anchor, row and start.
+    """Repeated passages around suffixes that arrive sorted by anchor, row, copy and start.
 
     All but the first occurrence of a passage are repeats.  Rows of an anchor that continues in the
     next batch are carried over only if they hold a first occurrence, so a passage
@@ -147,14 +148,14 @@ def _extend(least: int, anchor: int):
             found = batch.filter(settled)
             if found.num_rows:
                 yield pa.RecordBatch.from_arrays(
-                    [found.column("row_id"), found.column("start"),
+                    [found.column("row_id"), found.column("copy"), found.column("start"),
                      pc.add(found.column("start"), found.column("after").cast(pa.int64())),
-                     found.column("first_row")], names=["row_id", "start", "stop", "first_row"])
+                     found.column("first_row")], names=["row_id", "copy", "start", "stop", "first_row"])
             batch = batch.filter(pc.invert(settled))
             if not batch.num_rows:
                 continue
             columns = [batch.column(c).to_numpy(zero_copy_only=False)
-                       for c in ("anchor", "row_id", "start", "before", "after")]
+                       for c in ("anchor", "row_id", "copy", "start", "before", "after")]
             _, offsets, data = batch.column("around").buffers()
             ends = np.frombuffer(offsets, np.int32)[batch.column("around").offset:][:batch.num_rows + 1]
             around = np.frombuffer(data, "<u2", (ends[-1] - ends[0]) // 2, int(ends[0]))
@@ -168,17 +169,17 @@ def _extend(least: int, anchor: int):
             shared = np.append(same, False) | np.append(False, same)
             shared[anchors == anchors[-1]] = True  # may continue in the next batch
             picked = np.flatnonzero(shared)
-            anchors, rows, starts, before, after, around = (c[picked] for c in columns)
+            anchors, rows, copies, starts, before, after, around = (c[picked] for c in columns)
             low, high, first_row, is_first = _compare(
                 reach, anchors.view(np.uint64), rows, before, after, around.astype(np.uint64))
             found = np.flatnonzero((high >= 0) & (picked >= old))
             if len(found):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[found]), pa.array(starts[found] - high[found]),
+                    [pa.array(rows[found]), pa.array(copies[found]), pa.array(starts[found] - high[found]),
                      pa.array(starts[found] - low[found] + least), pa.array(first_row[found])],
-                    names=["row_id", "start", "stop", "first_row"])
+                    names=["row_id", "copy", "start", "stop", "first_row"])
             last = (anchors == anchors[-1]) & is_first
-            carried = ([c[last] for c in (anchors, rows, starts, before, after, around)]
+            carried = ([c[last] for c in (anchors, rows, copies, starts, before, after, around)]
                        if last.any() else None)
     return extend
 
@@ -186,21 +187,22 @@ def _extend(least: int, anchor: int):
 def repeated_spans(rows: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``least`` words or more that occur earlier in the corpus.
 
-    ``rows`` has ``row_id`` (unique; its order decides which occurrence is first) and
-    ``text``.  Returns disjoint spans ``(row_id, start, stop, first_row)`` in words;
-    ``first_row`` is a row with an earlier occurrence.
+    ``rows`` has ``row_id`` (its order decides which occurrence is first), ``copy`` (tells
+    rows with the same ``row_id`` apart, and orders them) and ``text``.  Returns disjoint spans
+    ``(row_id, copy, start, stop, first_row)`` in words; ``first_row`` is the ``row_id`` of
+    an earlier occurrence.
     """
     anchor = least // 2
-    found = (rows.select("row_id", F.col("text").cast("string").alias("text"))
+    found = (rows.select("row_id", "copy", F.col("text").cast("string").alias("text"))
              .mapInArrow(_suffixes(least, anchor), SUFFIXES)
-             .repartition("anchor").sortWithinPartitions("anchor", "row_id", "start")
+             .repartition("anchor").sortWithinPartitions("anchor", "row_id", "copy", "start")
              .mapInArrow(_extend(least, anchor), REPEATS))
     # Overlapping finds of a text are one span.
-    in_text = Window.partitionBy("row_id").orderBy("start", "stop")
+    in_text = Window.partitionBy("row_id", "copy").orderBy("start", "stop")
     reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (found.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
             .withColumn("span", F.sum("new").over(in_text))
-            .groupBy("row_id", "span")
+            .groupBy("row_id", "copy", "span")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_row").alias("first_row"))
             .drop("span"))
 
@@ -210,16 +212,20 @@ def find_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     ``first_doc_id`` holds an earlier occurrence, by order of ``doc_id``.  A passage
     repeated inside one document names that document.  Words are what stands between
-    white space.  Null and short texts have no passages.  Of rows that share a
-    ``doc_id``, one text is searched; rows with a null id are left out.
+    white space.  Null and short texts have no passages.  Rows that share a ``doc_id``
+    are searched each on its own, and may repeat each other; rows with a null id are left out.
     """
-    rows = (docs.where("doc_id is not null")
-            .select(F.col("doc_id").cast("long").alias("row_id"), "text"))
-    return repeated_spans(rows, least).select(
+    return _numbered_spans(docs.withColumn("_row", F.monotonically_increasing_id()), least).select(
         F.col("row_id").alias("doc_id"), F.col("start").alias("start_word"),
         (F.col("stop") - F.col("start")).alias("n_words"), F.col("first_row").alias("first_doc_id"))
 
 
+def _numbered_spans(docs: DataFrame, least: int) -> DataFrame:
+    """Repeated spans of documents with a row number ``_row``, which becomes ``copy``."""
+    return repeated_spans(docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("row_id"), F.col("_row").alias("copy"), "text"), least)
+
+
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the words of the spans and the white space after them."""
     begin = [m.start() for m in WORD.finditer(text)] + [len(text)]
@@ -235,19 +241,22 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     Documents of which no word is left are dropped; others keep all columns, with
     ``n_chars``, where present, counted again.  Rows with a null ``doc_id`` are unchanged.
+    Rows that share a ``doc_id`` are cut each by its own passages, so of equal rows one stays.
     """
-    spans = find_repeats(docs, least).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start_word", "n_words")).alias("_spans"))
+    # Row numbers hold only for one reading of the input, so they are written with it.
+    numbered, _ = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    spans = _numbered_spans(numbered, least).groupBy(F.col("copy").alias("_row")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("_spans"))
     spans, _ = materialize(spans, "repeats")
 
     @F.pandas_udf("string")
     def cut(texts, found):
         import pandas as pd
         return pd.Series([text if text is None or spans is None else
-                          cut_words(text, [(s["start_word"], s["start_word"] + s["n_words"]) for s in spans])
+                          cut_words(text, [(s["start"], s["stop"]) for s in spans])
                           for text, spans in zip(texts, found)], dtype=object)
 
-    joined = docs.join(spans, "doc_id", "left")
+    joined = numbered.join(spans, "_row", "left")
     changed = F.col("_spans").isNotNull()
     out = joined.withColumn("text", F.when(changed, cut("text", "_spans")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -75,6 +75,16 @@ def test_repeated_passages(docs, empty, texts):
     assert repeated_passages.find_repeats(empty).count() == 0
 
 
+def test_repeated_passages_of_rows_with_one_id(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (1, a), (2, b), (2, f"{c} {b} end"), (3, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r.doc_id or 0, r.text) for r in repeated_passages.remove_repeats(docs).collect())
+    assert kept[:2] == [(0, a), (1, a)]
+    # Either row 2 may count as the first to hold b.
+    assert kept[2:] in ([(2, b), (2, f"{c} end")], [(2, f"{c} {b} end")])
+
+
 def test_decontamination(spark, docs, texts):
     words = WORD.findall(texts[0])
     items = spark.createDataFrame([(1, texts[0]), (2, "one"), (3, None), (4, "")], "item_id long, text string")
