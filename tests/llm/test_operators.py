@@ -194,3 +194,22 @@ def test_html(spark):
                                   "page_id long, url string, html string")
     got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
     assert got == {0: "own 0", 1: "own 1", 2: "own 2", 7: "T & t ab c", 8: ""}
+
+
+@pytest.mark.parametrize("partitions", [1, 50])
+def test_html_of_copied_pages(spark, partitions):
+    # made-up pages: copies under several addresses, and one that is alone on its host
+    urls = {"h.x/a?id=1": "a", "h.x/a?id=2": "a", "h.x/a/copy": "a", "h.x/b": "b", "h.x/c": "c", "i.x/a": "a"}
+    rows = [(i, f"http://{url}", f"<div>Site</div><div>own {name}</div>") for i, (url, name) in enumerate(urls.items())]
+    pages = spark.createDataFrame([*rows, rows[0], (9, None, rows[0][2])], "page_id long, url string, html string")
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = sorted((r.page_id, r.text) for r in html_text.extract_text(pages).collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == [(0, "own a"), (0, "own a"), (1, "own a"), (2, "own a"), (3, "own b"), (4, "own c"),
+                   (5, "Site own a"), (9, "Site own a")]
