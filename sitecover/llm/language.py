@@ -14,11 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitecover.llm.labelled import fold_of
 from sitecover.llm.word_hashes import text_bytes, text_slices
+from sitecover.session import materialize
 
 ORDER = 3  # longest context, in symbols
 TEXTS_PER_LANGUAGE = 300  # bound of the training sample
@@ -33,11 +35,14 @@ class ContextTrees:
     code: np.ndarray  # (context and symbol, language) -> code length
 
 
-def _symbols(data: np.ndarray) -> np.ndarray:
-    """Letters fold to lower case, other ASCII is a gap, and frequent high bytes are themselves."""
+def _symbols(seen: np.ndarray) -> np.ndarray:
+    """Symbols by byte, from how often each byte was seen.
+
+    Letters fold to lower case, other ASCII is a gap, and frequent high bytes are themselves.
+    """
     symbol_of = np.zeros(256, np.int32)
     symbol_of[97:123] = symbol_of[65:91] = np.arange(1, 27)
-    seen = np.bincount(data, minlength=256)[128:]
+    seen = seen[128:]
     frequent = [b for b in np.argsort(-seen, kind="stable")[:MOST_SYMBOLS - 28] if seen[b]]
     symbol_of[128:] = 27
     symbol_of[128 + np.array(frequent, np.int64)] = 28 + np.arange(len(frequent))
@@ -57,11 +62,14 @@ def _contexts(symbols: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
     return key
 
 
-def _code_lengths(keys: np.ndarray, size: int) -> np.ndarray:
-    """Bits of every symbol after every context, escaping from unseen ones to shorter contexts."""
+def _code_lengths(seen: np.ndarray, size: int) -> np.ndarray:
+    """Bits of every symbol after every context, escaping from unseen ones to shorter contexts.
+
+    ``seen`` holds how often each context and symbol was seen together.
+    """
     shorter = np.full(size, 1 / size)
     for order in range(ORDER + 1):
-        count = np.bincount(keys % size ** (order + 1), minlength=size ** (order + 1)).reshape(-1, size)
+        count = seen.reshape(-1, size ** (order + 1)).sum(0).reshape(-1, size)
         total, distinct = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
         escape = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1)
         fallback = np.broadcast_to(shorter.reshape(-1, size) if order else shorter,
@@ -76,13 +84,61 @@ def fit(texts: dict[str, list[str]]) -> ContextTrees | None:
     columns = {name: text_bytes(pa.array(own, pa.string())) for name, own in sorted(texts.items())}
     if not columns:
         return None
-    symbol_of = _symbols(np.concatenate([data for data, _ in columns.values()]))
+    symbol_of = _symbols(sum(np.bincount(data, minlength=256) for data, _ in columns.values()))
+    size = int(symbol_of.max()) + 1
+    return _trees(symbol_of, {name: np.unique(_contexts(symbol_of[data], at[:-1], size), return_counts=True)
+                              for name, (data, at) in columns.items()})
+
+
+def _trees(symbol_of: np.ndarray, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
+    """Context trees from each language's contexts and how often they were seen."""
+    size = int(symbol_of.max()) + 1
+    code = np.empty((size ** (ORDER + 1), len(counts)), np.uint16)
+    for i, (contexts, count) in enumerate(counts.values()):
+        seen = np.zeros(len(code), np.int64)
+        seen[contexts] = count
+        code[:, i] = np.minimum(_code_lengths(seen, size) * UNIT, 65535).round()
+    return ContextTrees(list(counts), symbol_of, code)
+
+
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = np.zeros(256, np.int64)
+    for part in text_slices(batches, "text"):
+        seen += np.bincount(text_bytes(part.column("text"))[0], minlength=256)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(seen)], names=["byte", "n"])
+
+
+def fit_table(texts: DataFrame) -> ContextTrees | None:
+    """What :func:`fit` makes of the same texts, given as ``lang`` and ``text``.
+
+    Tasks count the contexts; only counts, whose number the alphabet bounds, reach the driver.
+    """
+    seen = np.zeros(256, np.int64)
+    for byte, n in texts.select("text").mapInArrow(_count_bytes, "byte long, n long").groupBy("byte").sum("n").collect():
+        seen[byte] = n
+    if not seen.any():
+        return None
+    symbol_of = _symbols(seen)
     size = int(symbol_of.max()) + 1
-    code = np.empty((size ** (ORDER + 1), len(columns)), np.uint16)
-    for i, (data, at) in enumerate(columns.values()):
-        bits = _code_lengths(_contexts(symbol_of[data], at[:-1], size), size)
-        code[:, i] = np.minimum(bits * UNIT, 65535).round()
-    return ContextTrees(list(columns), symbol_of, code)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            data, at = text_bytes(part.column("text"))
+            names = part.column("lang").dictionary_encode()
+            own = np.repeat(names.indices.to_numpy(), np.diff(at)).astype(np.int64)
+            keys, n = np.unique(own * size ** (ORDER + 1) + _contexts(symbol_of[data], at[:-1], size),
+                                return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [names.dictionary.take(pa.array(keys // size ** (ORDER + 1))), pa.array(keys % size ** (ORDER + 1)),
+                 pa.array(n, pa.int64())], names=["lang", "context", "n"])
+
+    found = (texts.select("lang", "text").mapInArrow(count, "lang string, context long, n long")
+             .groupBy("lang", "context").agg(F.sum("n").alias("n"))).toArrow()
+    counts = {}
+    for name in sorted(found.column("lang").unique().to_pylist()):
+        own = found.filter(pc.equal(found.column("lang"), name))
+        counts[name] = own.column("context").to_numpy(), own.column("n").to_numpy()
+    return _trees(symbol_of, counts)
 
 
 def code_lengths(model: ContextTrees, column: pa.Array) -> np.ndarray:
@@ -138,11 +194,10 @@ def train(docs: DataFrame, learn, per_language: int = TEXTS_PER_LANGUAGE) -> Con
               .where((F.col("place") / 2.0 ** 64 + 0.5) * F.col("count") <= 2 * per_language)
               .withColumn("n", F.row_number().over(first))
               .where(F.col("n") <= per_language).select("doc_id").distinct())
-    texts: dict[str, list[str]] = {}
     rows = docs.where("lang is not null and text is not null").join(F.broadcast(sample), "doc_id")
-    for row in rows.select("lang", "text").orderBy("doc_id", "lang", "text").collect():
-        texts.setdefault(row.lang, []).append(row.text)
-    return fit(texts)
+    texts, _ = materialize(rows.select(F.col("lang").cast("string").alias("lang"),
+                                       F.col("text").cast("string").alias("text")), "language-sample")
+    return fit_table(texts)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

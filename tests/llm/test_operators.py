@@ -187,6 +187,23 @@ def test_language(spark):
     assert {r[1] for r in language.identify(rows, None).collect()} == {"und"}
 
 
+def test_language_sample_stays_in_the_tasks(spark, monkeypatch):
+    texts = {"de": ["die Katze über dem Haus", "", "ä"], "en": ["the cat", "a b, 12 thing"], "ru": ["кот и дом"]}
+    rows = [(i, lang, text) for i, (lang, text) in enumerate((k, t) for k, own in texts.items() for t in own)]
+    docs = spark.createDataFrame([*rows, (90, "en", None), (91, None, "x")], "doc_id long, lang string, text string")
+    collect = type(docs).collect
+
+    def collect_without_texts(table):
+        assert "text" not in table.columns
+        return collect(table)
+
+    monkeypatch.setattr(type(docs), "collect", collect_without_texts)
+    model, expected = language.train(docs.repartition(3), F.lit(True)), language.fit(texts)
+    assert model.languages == expected.languages
+    assert (model.symbol_of == expected.symbol_of).all() and (model.code == expected.code).all()
+    assert language.train(docs.limit(0), F.lit(True)) is None
+
+
 def test_html(spark):
     article = "<nav>menu</nav><article><h1>T &amp; t</h1><p class=ad>buy<p>a<b>b</b>\n c<script>x</script></article>"
     rows = [(i, f"http://h.x/a/{i}", f"<div>Site</div><div>own {i}</div>") for i in range(3)]
