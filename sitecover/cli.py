@@ -2,10 +2,13 @@
 
 Commands
 --------
-build     raw log (tab-separated export, or a Parquet table of text columns)
+build     raw log (tab-separated files, or a Parquet table of text columns; quoted-tsv
+          for files whose values may hold tabs and line breaks in quotes)
           -> build folder (staged, deduplicated, quarantine, sites,
           rolling_frequency)
 refresh   add a log release to a build folder, recomputing affected sites only
+answers   bring the stored answers to a Parquet table of trip requests up to date with
+          the build folder, after a build or a release -> changed answers
 optimize  answer a Parquet table of trip requests (+ seen lists) from a build
           folder -> trip_sites, trip_targets, trip_combined, trip_summary
 areas     counties and states of a build folder, with their sites -> table
@@ -18,6 +21,7 @@ import argparse
 import json
 
 from sitecover.operators import personal
+from sitecover.plans import answers
 from sitecover.plans.releases import refresh_frequency_table
 from sitecover.plans.tables import read_filter_options, run_frequency_build, run_trip_optimize
 from sitecover.session import make_session
@@ -25,9 +29,9 @@ from sitecover.sources.files import read_observation_log, read_personal_exports,
 
 
 def _read_log(spark, path: str, fmt: str):
-    if fmt == "tsv":
-        return read_observation_log(spark, path)
-    return spark.read.parquet(path)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    return read_observation_log(spark, path, quoted=fmt == "quoted-tsv")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -37,18 +41,24 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("build")
     b.add_argument("log")
     b.add_argument("folder")
-    b.add_argument("--format", choices=["tsv", "parquet"], default="tsv")
+    b.add_argument("--format", choices=["tsv", "quoted-tsv", "parquet"], default="tsv")
     b.add_argument("--edge", choices=["year_end", "circular"], default="year_end")
     r = sub.add_parser("refresh")
     r.add_argument("log")
     r.add_argument("folder")
     r.add_argument("release_id")
-    r.add_argument("--format", choices=["tsv", "parquet"], default="tsv")
+    r.add_argument("--format", choices=["tsv", "quoted-tsv", "parquet"], default="tsv")
     o = sub.add_parser("optimize")
     o.add_argument("folder")
     o.add_argument("requests")
     o.add_argument("seen")
     o.add_argument("out")
+    u = sub.add_parser("answers")
+    u.add_argument("folder")
+    u.add_argument("requests")
+    u.add_argument("seen")
+    u.add_argument("answers")
+    u.add_argument("release_id")
     a = sub.add_parser("areas")
     a.add_argument("folder")
     a.add_argument("out")
@@ -69,6 +79,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "optimize":
         run_trip_optimize(spark, args.folder, spark.read.parquet(args.requests),
                           spark.read.parquet(args.seen), args.out)
+    elif args.command == "answers":
+        answered = answers.update_answers(spark, args.folder, args.answers, spark.read.parquet(args.requests),
+                                          spark.read.parquet(args.seen), args.release_id)
+        changed = answers.changed_answers(spark, args.answers, args.release_id).count()
+        print(json.dumps({"answered": answered, "changed": changed}))
     elif args.command == "areas":
         write_table(read_filter_options(spark, args.folder), args.out)
     elif args.command == "seen":

@@ -27,6 +27,7 @@ SALT_BUCKETS = 32
 # A range this long surely covers every day number 1..366 (two leap years).
 FULL_CYCLE_DAYS = 366 * 8
 DEFAULT_K = 5
+WEEKS = 52
 
 
 def effective_end(start, end):
@@ -68,14 +69,14 @@ def request_geo_keys(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", *_area())
 
 
-def site_geo_keys(site_dim: DataFrame) -> DataFrame:
-    """(locality_id, kind, value) for each way a request can select the site."""
+def site_geo_keys(site_dim: DataFrame, *keep: str) -> DataFrame:
+    """(locality_id, kind, value) for each way a request can select the site; ``keep`` names more columns."""
     keys = F.array(
         F.struct(F.lit("county").alias("kind"), F.col("county").alias("value")),
         F.struct(F.lit("state").alias("kind"), F.col("state").alias("value")),
         F.struct(F.lit("all").alias("kind"), F.lit("").alias("value")))
     return (site_dim.filter(F.col("locality_id").isNotNull())
-            .select("locality_id", F.inline(keys))
+            .select("locality_id", *keep, F.inline(keys))
             .filter(F.col("value").isNotNull()))
 
 
@@ -127,6 +128,30 @@ def best_day_probability(freq: DataFrame, request_days: DataFrame) -> DataFrame:
     return _best_p(rows)
 
 
+def distinct_trips(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Trips that requests have in common, named by their dates and area.
+
+    Returns (request_id, trip) and, per trip, (trip, kind, value, day_of_year) for its days.
+    """
+    asked = requests.select("request_id", F.struct("start_date", "end_date", *_area()).alias("trip"))
+    trips = asked.select("trip").distinct()
+    days = (expand_request_days(trips.select(F.col("trip").alias("request_id"), "trip.start_date", "trip.end_date"))
+            .select(F.col("request_id").alias("trip"), "request_id.kind", "request_id.value", "day_of_year"))
+    return asked, days
+
+
+def requests_on(requests: DataFrame, site_days: DataFrame) -> DataFrame:
+    """Distinct ids of the requests that may visit a site on one of its listed days.
+
+    ``site_days``: (locality_id, day_of_year, county, state).  Sites meet requests by area
+    and day, of which there are few, so no request is paired with single sites.
+    """
+    asked, days = distinct_trips(requests)
+    listed = site_geo_keys(site_days, "day_of_year").select("kind", "value", "day_of_year").distinct()
+    trips = days.join(listed, ["kind", "value", "day_of_year"], "left_semi").select("trip").distinct()
+    return asked.join(trips, "trip", "left_semi").select("request_id").distinct()
+
+
 def request_matrix(freq: DataFrame, requests: DataFrame, site_dim: DataFrame,
                    seen: DataFrame) -> DataFrame:
     """(request_id, locality_id, common_name, p): unseen items at allowed sites, p > 0.
@@ -134,11 +159,8 @@ def request_matrix(freq: DataFrame, requests: DataFrame, site_dim: DataFrame,
     The best day is found once per distinct trip (dates and area).  Only then are the
     requests attached and the items that each traveller has seen removed.
     """
-    asked = requests.select("request_id", F.struct("start_date", "end_date", *_area()).alias("trip"))
-    trips = asked.select("trip").distinct()
-    days = (expand_request_days(trips.select(F.col("trip").alias("request_id"), "trip.start_date", "trip.end_date"))
-            .select(F.col("request_id").alias("trip"), "request_id.kind", "request_id.value", "day_of_year"))
-    areas = site_geo_keys(site_dim).join(trips.select("trip.kind", "trip.value").distinct(),
+    asked, days = distinct_trips(requests)
+    areas = site_geo_keys(site_dim).join(asked.select("trip.kind", "trip.value").distinct(),
                                          ["kind", "value"], "left_semi")
     located = (freq.select("locality_id", "common_name", "day_of_year", "wilson_lower_bound")
                .join(areas, "locality_id"))
@@ -148,6 +170,26 @@ def request_matrix(freq: DataFrame, requests: DataFrame, site_dim: DataFrame,
             .select("request_id", "locality_id", "common_name", F.col("best_p").alias("p")))
 
 
+def week_of_year(day: Column) -> Column:
+    """Weeks 1 to 52 of seven days each; the last one also holds days 365 and 366."""
+    return F.least(F.ceil(day / 7), F.lit(WEEKS)).cast("int")
+
+
+def weekly_matrix(freq: DataFrame, requests: DataFrame, site_dim: DataFrame, seen: DataFrame) -> DataFrame:
+    """(request_id, week, locality_id, common_name, p): the matrix of each request for every week of the year.
+
+    The best day of a week is found once per site and item; all requests share it.
+    """
+    asked = request_geo_keys(requests)
+    areas = site_geo_keys(site_dim).join(asked.select("kind", "value").distinct(), ["kind", "value"], "left_semi")
+    best = (freq.filter(F.col("wilson_lower_bound") > 0)
+            .groupBy("locality_id", "common_name", week_of_year(F.col("day_of_year")).alias("week"))
+            .agg(F.max("wilson_lower_bound").alias("p")))
+    return (salted_join(best.join(areas, "locality_id"), asked, ["kind", "value"], ["locality_id", "common_name"])
+            .join(seen.select("request_id", "common_name"), ["request_id", "common_name"], "left_anti")
+            .select("request_id", "week", "locality_id", "common_name", "p"))
+
+
 def unknown_seen_names(seen: DataFrame, freq: DataFrame) -> DataFrame:
     """Distinct (request_id, common_name) of seen lists naming no item of the table."""
     items = freq.select("common_name").distinct()

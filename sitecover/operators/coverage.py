@@ -129,6 +129,24 @@ def with_cumulative(chosen: DataFrame, groups: Sequence[str] = ("request_id",))
     return chosen.withColumn("cumulative_expected", F.sum("marginal_gain").over(w))
 
 
+def expected_totals(matrix: DataFrame, limits: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """(groups, expected): expected new items over the sites greedy selection would choose.
+
+    A group that may choose all its sites needs no selection: its total follows from the
+    chance of missing each item everywhere.  Groups without candidates have no row.
+    """
+    groups = list(groups)
+    sites = matrix.groupBy(*groups).agg(F.count_distinct("locality_id").alias("sites"))
+    limits, _ = materialize(limits.join(sites, groups), "limits")
+    every = limits.filter(F.col("k") >= F.col("sites"))
+    whole = (matrix.join(every, groups, "left_semi").groupBy(*groups, "common_name")
+             .agg((F.lit(1.0) - F.product(F.lit(1.0) - F.col("p"))).alias("found"))
+             .groupBy(*groups).agg(F.sum("found").alias("expected")))
+    some = limits.filter((F.col("k") < F.col("sites")) & (F.col("k") > 0))
+    chosen = greedy_select(matrix.join(some, groups, "left_semi"), some, groups)
+    return whole.unionByName(chosen.groupBy(*groups).agg(F.sum("marginal_gain").alias("expected")))
+
+
 def first_pick_gains(matrix: DataFrame) -> DataFrame:
     """Gain of each candidate site alone: the sum of its p."""
     return (site_gains(matrix, None, ["request_id"])

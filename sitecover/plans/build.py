@@ -28,7 +28,12 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Deduplicated rows of a build, which leaves unreadable raw rows to the quarantine."""
+    """Staged rows without party copies; text that can't be read is null."""
+    return dedup.party_dedup(staged(spark, data_dir), columns)
+
+
+def build_rows(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Deduplicated rows of a stored build, which leaves unreadable raw rows to the quarantine."""
     return dedup.party_dedup(staging.stage_readable(observations(spark, data_dir)), columns)
 
 
@@ -112,7 +117,8 @@ def rolling_counts_circular(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_rows(spark: SparkSession, data_dir: str, edge: str = "year_end") -> DataFrame:
     """The rows of the frequency table, computed without writing it."""
-    return frequency.rolling_frequency(rolling_counts(spark, data_dir, edge))
+    return frequency.frequencies_from_dedup(
+        build_rows(spark, data_dir, frequency.FREQUENCY_INPUT_COLUMNS), edge)
 
 
 def frequency_build(spark: SparkSession, data_dir: str, edge: str = "year_end") -> DataFrame:
@@ -205,6 +211,6 @@ def frequency_and_sites(spark: SparkSession, data_dir: str, edge: str = "year_en
     The deduplicated rows (only the columns both need) are written once and
     both tables derive from them.
     """
-    rows, _ = materialize(deduplicated(spark, data_dir, TRIP_INPUT_COLUMNS), "dedup-trip-rows")
+    rows, _ = materialize(build_rows(spark, data_dir, TRIP_INPUT_COLUMNS), "dedup-trip-rows")
     freq = frequency.frequencies_from_dedup(rows, edge, written=True)
     return freq, sites.site_dimension(rows.select(*sites.SITE_INPUT_COLUMNS))

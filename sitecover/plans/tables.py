@@ -18,13 +18,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sitecover.operators import areas, candidates, coverage, dedup, frequency, report, sites, staging
+from sitecover.schemas import FREQUENCY_TYPES, SITE_TYPES, STAGED_OBSERVATION_NAMES, STAGED_OBSERVATION_TYPES, ddl
 from sitecover.session import materialize
-from sitecover.sources.files import write_table
+from sitecover.sources.files import read_stored, write_table
 
 SITE_BUCKETS = 64
+BUCKET = ("site_bucket", "int")
 
 
 def site_bucket(col: str = "locality_id"):
@@ -45,7 +46,7 @@ def write_sites_table(site_dim: DataFrame, path: str, only_partitions: bool = Fa
 
 def read_sites_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored site dimension, without the empty rows that a refresh leaves per bucket."""
-    return spark.read.parquet(path).select(*sites.SITE_COLUMNS).dropna("all")
+    return read_stored(spark, path, ddl(*SITE_TYPES, BUCKET)).select(*sites.SITE_COLUMNS).dropna("all")
 
 
 def write_first_release(staged: DataFrame, path: str, release_id: str) -> None:
@@ -60,21 +61,28 @@ def write_staged(staged: DataFrame, path: str) -> None:
                 partition_by=["site_bucket"])
 
 
-def read_staged(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All staged rows of a build folder (every release); ``schema`` lets it hold no rows."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop("release", "site_bucket")
+def read_staged(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The staged rows of a build folder (every release), of some site buckets or all."""
+    rows = read_stored(spark, path, ddl(*STAGED_OBSERVATION_TYPES, BUCKET))
+    if buckets is not None:
+        rows = rows.filter(F.col("site_bucket").isin(buckets))
+    return rows.select(*STAGED_OBSERVATION_NAMES)
 
 
 def read_frequency_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored frequency table, without the empty rows that a refresh leaves per bucket."""
-    return (spark.read.parquet(path).filter(F.col("locality_id").isNotNull())
+    return (read_stored(spark, path, ddl(*FREQUENCY_TYPES, BUCKET)).filter(F.col("locality_id").isNotNull())
             .select(*frequency.FREQUENCY_COLUMNS))
 
 
+def read_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated rows of a build folder."""
+    return read_stored(spark, f"{folder}/deduplicated", ddl(*STAGED_OBSERVATION_TYPES))
+
+
 def read_filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """The counties and states of a build folder, with the number of sites in each."""
-    return areas.filter_options(spark.read.parquet(f"{folder}/deduplicated"))
+    return areas.filter_options(read_deduplicated(spark, folder))
 
 
 @dataclass
@@ -101,7 +109,7 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
     write_first_release(staging.stage_readable(log), f"{folder}/staged", release_id)
     staged = read_staged(spark, f"{folder}/staged")
     write_table(dedup.party_dedup(staged), f"{folder}/deduplicated")
-    deduped = spark.read.parquet(f"{folder}/deduplicated")
+    deduped = read_deduplicated(spark, folder)
     write_sites_table(sites.site_dimension(deduped.select(*sites.SITE_INPUT_COLUMNS)),
                       f"{folder}/sites")
     write_frequency_table(frequency.frequencies_from_dedup(deduped, edge, written=True),
@@ -110,6 +118,13 @@ def run_frequency_build(spark: SparkSession, log: DataFrame, folder: str,
     return BuildResult(rows_read, quarantined, folder)
 
 
+def describe_sites(chosen: DataFrame, site_dim: DataFrame) -> DataFrame:
+    """Chosen sites with descriptive columns and cumulative gains."""
+    return (coverage.with_cumulative(chosen).join(site_dim, "locality_id", "left")
+            .select("request_id", F.col("rank").cast("int"), "locality_id", "locality", "latitude", "longitude",
+                    "county", "marginal_gain", "cumulative_expected"))
+
+
 @dataclass
 class TripPlan:
     """A batch of requests answered together; every frame is lazy or checkpointed."""
@@ -121,11 +136,7 @@ class TripPlan:
     @property
     def sites(self) -> DataFrame:
         """Chosen sites with descriptive columns and cumulative gains."""
-        ranked = coverage.with_cumulative(self.chosen)
-        return (ranked.join(self.site_dim, "locality_id", "left")
-                .select("request_id", F.col("rank").cast("int"), "locality_id", "locality",
-                        "latitude", "longitude", "county", "marginal_gain",
-                        "cumulative_expected"))
+        return describe_sites(self.chosen, self.site_dim)
 
     @property
     def miss(self) -> DataFrame:

@@ -124,6 +124,15 @@ def trip_optimize(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return spark.read.parquet(f"{work_dir}/answers/trip_sites")
 
 
+def best_trip_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to travel: expected new items of each request in every week of the year, whatever its own dates."""
+    freq, site_dim = build.frequency_and_sites(spark, data_dir)
+    requests = _requests(spark, data_dir)
+    matrix, _ = materialize(candidates.weekly_matrix(freq, requests, site_dim, _seen(spark, data_dir)), "weeks")
+    limits = request_limits(requests).join(matrix.select("request_id", "week").distinct(), "request_id")
+    return report.ranked_weeks(requests, coverage.expected_totals(matrix, limits, ["request_id", "week"]))
+
+
 def export_seen_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, common_name): seen_lists names plus the requesting user's export names."""
     requests = _requests(spark, data_dir)

@@ -89,6 +89,22 @@ STAGED_OBSERVATION_TYPES = [
 
 STAGED_OBSERVATION_NAMES = [name for name, _ in STAGED_OBSERVATION_TYPES]
 
+FREQUENCY_TYPES = [
+    ("locality", "string"), ("locality_id", "bigint"), ("day_of_year", "int"), ("common_name", "string"),
+    ("rolling_detections", "int"), ("rolling_checklists", "int"), ("rolling_freq", "double"),
+    ("wilson_lower_bound", "double"),
+]
+
+SITE_TYPES = [
+    ("locality_id", "bigint"), ("locality", "string"), ("latitude", "double"), ("longitude", "double"),
+    ("county", "string"), ("state", "string"),
+]
+
+
+def ddl(*columns: tuple[str, str]) -> str:
+    """A schema text of (name, type) pairs."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns)
+
 # Item categories that count towards frequencies; slashes, groups ("spuh")
 # and hybrids are left out.
 COUNTABLE_CATEGORIES = ["species", "issf", "form", "domestic"]

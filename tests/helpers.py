@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+from sitecover.schemas import RAW_OBSERVATION_NAMES
+
 TABLES = ["observations", "personal_exports", "trip_requests", "seen_lists"]
 
 
@@ -62,3 +64,17 @@ def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 6):
     if g != w:
         diff = [(a, b) for a, b in zip(g, w) if a != b][:3]
         raise AssertionError(f"rows differ, first differences: {diff}")
+
+
+def observation_log(spark, rows):
+    """Raw rows of one countable item; every column not given is null."""
+    fixed = {"category": "species", "common_name": "Wren", "locality_type": "H", "all_species_reported": "1"}
+    full = [tuple({**fixed, **row}.get(name) for name in RAW_OBSERVATION_NAMES) for row in rows]
+    return spark.createDataFrame(full, ", ".join(f"{name} string" for name in RAW_OBSERVATION_NAMES))
+
+
+def observation(record, site, day, party=None, **more):
+    """One raw row at a site, on a checklist of its own."""
+    return {"global_unique_identifier": f"R{record}", "sampling_event_identifier": f"S{record}",
+            "locality_id": f"L{site}", "locality": f"Site {site}", "observation_date": day,
+            "group_identifier": party, **more}

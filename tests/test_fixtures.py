@@ -195,6 +195,31 @@ def test_personal_export_reader(spark, tmp_path):
     assert staged[1].time_observations_started == 600 and staged[1].observation_count is None
 
 
+def test_logs_with_different_headers(spark, tmp_path):
+    headers, names = zip(*OBSERVATION_LOG_COLUMNS)
+    remark = ' a "quoted"\ttab,\r\nand a line \u00e4 '
+    one = [BASE[n] or "" for n in names[:-1]] + ['"' + remark.replace('"', '""') + '"']
+    (tmp_path / "a.txt").write_text("\t".join(headers) + "\n" + "\t".join(one) + "\n", newline="")
+    (tmp_path / "b.txt").write_text("\t".join(["EXTRA", *headers[::-1]]) + "\n" + "\t".join(["x", *one[::-1]]) + "\n",
+                                    newline="")
+    rows = read_observation_log(spark, str(tmp_path), quoted=True).collect()
+    assert rows == [tuple({**BASE, "trip_comments": remark}[n] for n in names)] * 2
+    (tmp_path / "c.txt").write_text("\t".join(headers[1:]) + "\n")
+    with pytest.raises(ValueError, match=f"c.txt lacks: {headers[0]}"):
+        read_observation_log(spark, str(tmp_path), quoted=True)
+
+
+def test_exports_with_different_headers(spark, tmp_path):
+    (tmp_path / "user_id=7" / "more").mkdir(parents=True)
+    (tmp_path / "user_id=7" / "part-00.txt").write_text(
+        'Extra,Common Name,Submission ID,Count\n\nx,"Item, A\r\n""B""",S1\n,,S2,4,beyond\n', newline="")
+    (tmp_path / "8.csv").write_text("\ufeffSubmission ID\nS3\n")
+    (tmp_path / "9.csv").write_text("")
+    got = {r.submission_id: (r.user_id, r.common_name, r["count"], r.date)
+           for r in read_personal_exports(spark, str(tmp_path)).collect()}
+    assert got == {"S1": (7, 'Item, A\r\n"B"', None, None), "S2": (7, None, "4", None), "S3": (8, None, None, None)}
+
+
 def test_twelve_hour_times(spark):
     from sitecover.functions.text import twelve_hour_to_seconds
     df = spark.createDataFrame([("07:15 PM",), ("7:15 PM",), ("12:10 AM",), ("19:15",)], "t string")

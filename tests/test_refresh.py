@@ -2,58 +2,45 @@
 
 from sitecover.plans.releases import frequency_table, refresh_frequency_table
 from sitecover.plans.tables import read_sites_table, run_frequency_build
-from sitecover.schemas import RAW_OBSERVATION_NAMES
 from sitecover.session import scratch_path
+from tests.helpers import observation, observation_log
 
 
-def _log(spark, rows):
-    """Raw rows of one countable item; every column not given is null."""
-    fixed = {"category": "species", "common_name": "Wren", "locality_type": "H", "all_species_reported": "1"}
-    full = [tuple({**fixed, **row}.get(name) for name in RAW_OBSERVATION_NAMES) for row in rows]
-    return spark.createDataFrame(full, ", ".join(f"{name} string" for name in RAW_OBSERVATION_NAMES))
-
-
-def _row(record, site, day, party=None, **more):
-    return {"global_unique_identifier": f"R{record}", "sampling_event_identifier": f"S{record}",
-            "locality_id": f"L{site}", "locality": f"Site {site}", "observation_date": day,
-            "group_identifier": party, **more}
-
-
-FIRST = [_row(11, 1, "2019-05-01", "G1"), _row(12, 1, "2020-05-01", "G2"),
-         _row(13, 2, "2019-05-01"), _row(14, 2, "2020-05-01")]
+FIRST = [observation(11, 1, "2019-05-01", "G1"), observation(12, 1, "2020-05-01", "G2"),
+         observation(13, 2, "2019-05-01"), observation(14, 2, "2020-05-01")]
 
 
 def test_site_that_loses_its_rows_leaves_the_tables(spark):
     folder = scratch_path(spark, "emptied")
-    run_frequency_build(spark, _log(spark, FIRST), folder)
+    run_frequency_build(spark, observation_log(spark, FIRST), folder)
     assert {r.locality_id for r in frequency_table(spark, folder).collect()} == {1, 2}
     # smaller checklist ids of the same parties, at another site: these rows are kept instead
-    moved = [_row(1, 3, "2019-05-01", "G1"), _row(2, 3, "2020-05-01", "G2")]
-    assert refresh_frequency_table(spark, folder, _log(spark, moved), "moved")
+    moved = [observation(1, 3, "2019-05-01", "G1"), observation(2, 3, "2020-05-01", "G2")]
+    assert refresh_frequency_table(spark, folder, observation_log(spark, moved), "moved")
     full = scratch_path(spark, "full")
-    run_frequency_build(spark, _log(spark, FIRST + moved), full)
+    run_frequency_build(spark, observation_log(spark, FIRST + moved), full)
     assert sorted(frequency_table(spark, folder).collect()) == sorted(frequency_table(spark, full).collect())
     assert {r.locality_id for r in frequency_table(spark, folder).collect()} == {2, 3}
     assert {r.locality_id for r in read_sites_table(spark, f"{folder}/sites").collect()} == {2, 3}
     # building again from the first rows forgets the release
-    run_frequency_build(spark, _log(spark, FIRST), folder)
+    run_frequency_build(spark, observation_log(spark, FIRST), folder)
     assert {r.locality_id for r in frequency_table(spark, folder).collect()} == {1, 2}
 
 
 def test_release_without_countable_rows_changes_nothing(spark):
     folder = scratch_path(spark, "no-rows")
-    run_frequency_build(spark, _log(spark, FIRST), folder)
+    run_frequency_build(spark, observation_log(spark, FIRST), folder)
     before = sorted(frequency_table(spark, folder).collect())
-    private = [_row(21, 1, "2021-05-01", locality_type="P"), _row(22, 1, "2021-05-02", latitude="unreadable")]
-    assert not refresh_frequency_table(spark, folder, _log(spark, private), "private")
+    private = [observation(21, 1, "2021-05-01", locality_type="P"), observation(22, 1, "2021-05-02", latitude="unreadable")]
+    assert not refresh_frequency_table(spark, folder, observation_log(spark, private), "private")
     assert sorted(frequency_table(spark, folder).collect()) == before
 
 
-def test_first_release_may_have_no_countable_row(spark):
+def test_first_release_may_have_no_countableobservation(spark):
     folder = scratch_path(spark, "first-empty")
-    private = [_row(21, 1, "2021-05-01", locality_type="P")]
-    assert not refresh_frequency_table(spark, folder, _log(spark, private), "private")
-    assert refresh_frequency_table(spark, folder, _log(spark, FIRST), "first")
+    private = [observation(21, 1, "2021-05-01", locality_type="P")]
+    assert not refresh_frequency_table(spark, folder, observation_log(spark, private), "private")
+    assert refresh_frequency_table(spark, folder, observation_log(spark, FIRST), "first")
     assert {r.locality_id for r in frequency_table(spark, folder).collect()} == {1, 2}
 
 
@@ -61,8 +48,8 @@ def test_unreadable_rows_are_left_out_of_every_build(spark):
     from sitecover.plans import build
 
     data = scratch_path(spark, "log")
-    rows = FIRST + [_row(31, 4, "2019-05-01", latitude="unreadable"), _row(32, 4, "2020-05-01", latitude="unreadable")]
-    _log(spark, rows).write.parquet(f"{data}/observations.parquet")
+    rows = FIRST + [observation(31, 4, "2019-05-01", latitude="unreadable"), observation(32, 4, "2020-05-01", latitude="unreadable")]
+    observation_log(spark, rows).write.parquet(f"{data}/observations.parquet")
     stored = sorted(build.frequency_build(spark, data).collect())
     assert stored == sorted(build.frequency_rows(spark, data).collect())
     assert {r.locality_id for r in stored} == {1, 2}
