@@ -13,6 +13,7 @@ import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecover.llm.word_hashes import hash_ranges, text_bytes, text_slices
+
 WINDOW_TOKENS = 4096
 # More open windows than this are filled up by cutting their documents.
 MOST_OPEN = 4096
-CACHED_WORDS = 750_000
+KEPT_WORDS = 2_000_000  # per Python process, about 80 MB
+PART_BYTES = 1 << 22  # of text whose words are looked up together
 MARK = "\x01"  # stands between words that are tokenised together; a token of its own
 # Punctuation that may close a word; special tokens such as <|end|> end with none of it.
 CLOSING = "".join(set(string.punctuation) - set("<|>"))
@@ -114,12 +118,35 @@ class Packer:
             self.close(window)
 
 
+def _of(characters: str) -> np.ndarray:
+    """Which byte values are among the ASCII ``characters``."""
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+def word_ranges(part: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some texts, end to end in ``part``, begin and end.
+
+    Words stand between spaces and line breaks.  Punctuation that closes a word after an
+    ASCII letter or digit is a word of its own.  ``starts`` are the beginnings of texts.
+    """
+    inside, closing = ~_of(" \n")[part], _of(CLOSING)[part]
+    place = np.where(closing, len(part), np.arange(len(part)))
+    after = np.minimum.accumulate(place[::-1])[::-1]  # next byte that isn't closing punctuation
+    closes = closing & np.append(~inside, True)[after]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1] | (closes[1:] & _of(string.ascii_letters + string.digits)[part[:-1]])
+    first[starts] = inside[starts]
+    last = inside & np.append(~inside[1:] | first[1:], True)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 class WordEncoder:
     """Token ids of texts, with ids kept per word.
 
     For tokenizers that drop white space and split letters and digits from punctuation.
-    Invented and rare words are common, so a word's closing punctuation is looked up apart
-    from the word, and words not met before go to the tokenizer as one marked text.
+    Invented and rare words are common, so words not met before go to the tokenizer as one
+    marked text.  Known words are kept as sorted hashes beside one array of ids, which takes
+    some 40 bytes a word.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -129,39 +156,99 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end = np.array([end_id], "<u4").tobytes()
         self.mark, = self._ids(MARK)
-        self.known: dict[str, bytes] = {}  # by word as it stands in the text
-        self.parts: dict[str, bytes] = {}  # by word without closing punctuation, and by the latter
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = np.empty(0, np.uint64)  # hashes in order
+        self.start = np.empty(0, np.int64)  # of each word's ids
+        self.length = np.empty(0, np.int64)
+        self.used = np.empty(0, bool)  # since words were last dropped
+        self.ids = np.empty(0, "<u4")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn_parts(self, parts: list[str]) -> None:
-        self.parts.update((part, self._ids(part).tobytes()) for part in parts if MARK in part)
-        plain = [part for part in parts if MARK not in part]
-        for low in range(0, len(plain), 1000):
-            some = plain[low:low + 1000]
-            ids = self._ids(f" {MARK} ".join(some))
-            ends = 4 * np.flatnonzero(ids == self.mark)
-            joined = ids.tobytes()
-            self.parts.update((part, joined[start:end]) for part, start, end in
-                              zip(some, [0, *(ends + 4).tolist()], [*ends.tolist(), len(joined)]))
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.parts) > CACHED_WORDS:
-            self.parts.clear()
-        bare = [word.rstrip(CLOSING) for word in words]
-        bare = [short if short[-1:].isalnum() else word for short, word in zip(bare, words)]
-        closing = [word[len(short):] for short, word in zip(bare, words)]
-        self._learn_parts(list(set(bare).union(closing).difference(self.parts)))
-        self.known.update((word, self.parts[short] + self.parts[rest])
-                          for word, short, rest in zip(words, bare, closing))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn(list(set().union(*words).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, own)) + self.end for own in words]
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, end to end, and how many each has."""
+        ids, lengths = [], []
+        for marked, group in groupby(words, lambda word: MARK in word):
+            group = list(group)
+            if marked:
+                found = [self._ids(word) for word in group]
+                ids += found
+                lengths.append([len(own) for own in found])
+                continue
+            for low in range(0, len(group), 1000):
+                own = self._ids(f" {MARK} ".join(group[low:low + 1000]))
+                marks = np.flatnonzero(own == self.mark)
+                ids.append(np.delete(own, marks))
+                lengths.append(np.diff(marks, prepend=-1, append=len(own)) - 1)
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _drop_unused(self) -> None:
+        """Keep only words met again since the last time."""
+        kept = np.flatnonzero(self.used)
+        if len(kept) > KEPT_WORDS // 2:
+            self.forget()
+            return
+        self.ids = self.ids[_ragged(self.start[kept], self.length[kept])]
+        self.words, self.length = self.words[kept], self.length[kept]
+        self.start = np.cumsum(self.length) - self.length
+        self.used = np.zeros(len(kept), bool)
+
+    def _find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the hashes stand or belong among the known ones, and which are known."""
+        at = np.searchsorted(self.words, words)
+        known = at < len(self.words)
+        known[known] = self.words[at[known]] == words[known]
+        return at, known
+
+    def _encode_part(self, part: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, the number of each word's ids, and where each word begins."""
+        begin, end = word_ranges(part, starts)
+        words, sample, word = np.unique(hash_ranges(part, begin, end), return_index=True, return_inverse=True)
+        if len(self.words) + len(words) > KEPT_WORDS:
+            self._drop_unused()
+        at, known = self._find(words)
+        self.used[at[known]] = True
+        if not known.all():
+            new = sample[~known]
+            ids, length = self._tokenize([part[a:b].tobytes().decode() for a, b in zip(begin[new], end[new])])
+            place = at[~known]
+            self.words = np.insert(self.words, place, words[~known])
+            self.start = np.insert(self.start, place, len(self.ids) + np.cumsum(length) - length)
+            self.length = np.insert(self.length, place, length)
+            self.used = np.insert(self.used, place, False)
+            self.ids = np.concatenate([self.ids, ids])
+            at, _ = self._find(words)
+        length = self.length[at][word]
+        return self.ids[_ragged(self.start[at][word], length)], length, begin
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text and the end id, as little-endian 32-bit numbers; null reads as empty."""
+        data, at = text_bytes(texts)
+        ids, before, low, total = [], np.zeros(len(at), np.int64), 0, 0
+        separator = _of(" \n")
+        while low < len(data):
+            high = min(low + PART_BYTES, len(data))
+            while high < len(data) and not separator[data[high]]:  # never cut a word
+                stop = np.flatnonzero(separator[data[high:high + PART_BYTES]])
+                high = high + int(stop[0]) if len(stop) else min(high + PART_BYTES, len(data))
+            inner = slice(*np.searchsorted(at, [low, high]))
+            found, length, begin = self._encode_part(data[low:high], at[inner] - low)
+            before[inner] = total + np.append(0, np.cumsum(length))[np.searchsorted(begin, at[inner] - low)]
+            ids.append(found)
+            total += len(found)
+            low = high
+        before[at == len(data)] = total
+        joined = np.concatenate(ids).tobytes() if ids else b""
+        return [joined[4 * a:4 * b] + self.end for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
+
+
+def _ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions of all ranges, one range after the other."""
+    end = np.cumsum(length)
+    return np.repeat(start - end + length, length) + np.arange(end[-1] if len(end) else 0)
 
 
 @lru_cache(maxsize=1)
@@ -205,13 +292,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int,
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                for name, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    packer.add((name, len(ids) // 4), ids)
-                yield emit()
+        for part in text_slices(batches, "text", PART_BYTES):
+            for name, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
+                packer.add((name, len(ids) // 4), ids)
+            yield emit()
         packer.finish()
         yield emit()
 

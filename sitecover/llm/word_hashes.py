@@ -65,6 +65,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def hash_ranges(part: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each range of bytes; equal bytes have equal hashes wherever they stand."""
+    _, value_of = _byte_tables(b"", False)
+    power, inverse = _powers_up_to(len(part))
+    total = np.zeros(len(part) + 1, np.uint64)
+    np.cumsum(value_of[part] * power[:len(part)], out=total[1:])
+    return mix((total[end] - total[begin]) * inverse[begin])
+
+
 def hash_words(column: pa.Array, separators: bytes = WHITE_SPACE,
                fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in order, and the index of each text's first word.

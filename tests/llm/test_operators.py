@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,8 +121,27 @@ def test_word_ids_equal_the_tokenizers():
     texts = ["", " ", "Word, word. word!? It's\tI'll\u00a0go...", "a\x01b \x01 c\x01.", "x<|endoftext|>y. <|endoftext|>, 9\u00bd.",
              "'s 't. e\u0301. \u03a3\u03a3, #$% (a) \"b\".", "\n\nword,,\nword"]
     expected = [e.ids + [2] for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
-    found = packing.WordEncoder(path, 2).encode(texts)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    encoder = packing.WordEncoder(path, 2)
+    for _ in range(2):  # the second time all words are known
+        found = encoder.encode(pa.array([*texts, None]))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [*expected, [2]]
+
+
+def test_word_ids_with_few_kept_words(monkeypatch):
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdeéß01", k=rng.randrange(1, 5))) + rng.choice(["", "", ".", "!?", ")", "***", "“"])
+    texts = ["".join(word() + rng.choice(" \n ") for _ in range(rng.randrange(60))) for _ in range(40)]
+    expected = [e.ids + [2] for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    monkeypatch.setattr(packing, "KEPT_WORDS", 150)
+    monkeypatch.setattr(packing, "PART_BYTES", 100)
+    encoder = packing.WordEncoder(path, 2)
+    for low in range(0, 40, 7):
+        found = encoder.encode(pa.array(texts[low:low + 7]))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected[low:low + 7]
 
 
 def test_packing_round_trip(docs, empty, texts):
