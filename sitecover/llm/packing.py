@@ -27,7 +27,7 @@ WINDOW_TOKENS = 4096
 # More open windows than this are filled up by cutting their documents.
 MOST_OPEN = 4096
 KEPT_WORDS = 2_000_000  # per Python process, about 80 MB
-PART_BYTES = 1 << 22  # of text whose words are looked up together
+PART_BYTES = 1 << 20  # of text whose words are looked up together
 MARK = "\x01"  # stands between words that are tokenised together; a token of its own
 # Punctuation that may close a word; special tokens such as <|end|> end with none of it.
 CLOSING = "".join(set(string.punctuation) - set("<|>"))
