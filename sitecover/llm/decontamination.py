@@ -21,13 +21,13 @@ from sitecover.llm.word_hashes import (ASCII_NON_ALNUM, hash_ngrams, hash_words,
                                        whole_ngrams)
 
 WINDOW_WORDS = 13
-# Benchmark items whose windows are sent to the executors together; larger
-# benchmarks take one pass over the corpus per block.
+# Benchmark items whose windows are sent to the executors together; documents pass
+# the blocks of a larger benchmark one after the other.
 ITEMS_PER_PASS = 200_000
 # Low bits of a suffix array entry that hold the position.
 POSITION_BITS = 24
 
-MATCHES = "doc_id long, n_words long, matches array<struct<item_id: string, start: long, length: long>>"
+FOUND = "n_words long, matches array<struct<item_id: string, start: long, length: long>>"
 
 
 @dataclass
@@ -99,8 +99,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORD
                  items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """Longest verbatim matches of benchmark passages in every document.
 
-    Returns one row per document and pass: ``doc_id``, ``n_words``, and ``matches``
-    of (item_id, first word, words).  Texts are compared as lower-cased words of
+    Returns one row per input row, repeated ones included: ``doc_id``, ``n_words``, and
+    ``matches`` of (item_id, first word, words).  Texts are compared as lower-cased words of
     letters and digits.  Null and empty texts have no words and no matches; an
     empty benchmark matches nothing.  Other columns of the inputs are ignored.
     """
@@ -108,39 +108,34 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORD
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
 
-    def one_pass(block: list[tuple[str, str | None]]) -> DataFrame:
+    def add_matches(rows: DataFrame, block: list[tuple[str, str | None]], last: bool) -> DataFrame:
+        """The rows with the matches of one block beside those found before; the last block drops the text."""
+        kept = ["doc_id"] if last else ["doc_id", "text"]
         shared = sc.broadcast(benchmark_windows(block, width))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("matches", pa.list_(
-                pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("length", pa.int64())])))])
+            kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
             for part in text_slices(batches, "text"):
                 words, first = hash_words(part.column("text"), ASCII_NON_ALNUM, fold_case=True)
-                found: list[list[dict]] = [[] for _ in range(part.num_rows)]
+                found: list[list[dict]] = (part.column("matches").to_pylist() if "matches" in part.schema.names
+                                           else [[] for _ in range(part.num_rows)])
                 for windows in shared.value:
                     for doc, item, start, length in _matches(words, first, windows):
                         found[doc].append({"item_id": windows.items[item],
                                            "start": start - int(first[doc]), "length": length})
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(first), pa.int64()),
-                     pa.array(found, schema.field("matches").type)], schema=schema)
+                    [*map(part.column, kept), pa.array(np.diff(first), pa.int64()), pa.array(found, kind)],
+                    names=[*kept, "n_words", "matches"])
 
-        return rows.mapInArrow(search, MATCHES)
+        return rows.mapInArrow(search, f"doc_id long, {FOUND}" if last else f"doc_id long, text string, {FOUND}")
 
-    passes, block = [], []
+    block: list[tuple[str, str | None]] = []
     for row in items.toLocalIterator():
-        block.append((row[0], row[1]))
         if len(block) == items_per_pass:
-            passes.append(one_pass(block))
+            rows = add_matches(rows, block, last=False)
             block = []
-    if block or not passes:
-        passes.append(one_pass(block))
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    if len(passes) > 1:  # null ids are told apart only by their row, so they stay single
-        found = found.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
-    return found
+        block.append((row[0], row[1]))
+    return add_matches(rows, block, last=True)
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,8 +96,11 @@ def test_decontamination(spark, docs, texts):
     assert not got[texts.index(None)].contaminated
     kept = decontamination.remove_contaminated(docs, items)
     assert kept.columns == docs.columns and not {0, one} & {r.doc_id for r in kept.collect()}
-    passes = decontamination.find_matches(docs, items, items_per_pass=1)
-    assert passes.where("size(matches) > 0").count() == sum(r.n_hit > 0 for r in got.values())
+    # Rows that share an id, or are equal, stay apart however many blocks the benchmark takes.
+    rows = docs.unionByName(docs.limit(9)).unionByName(docs.selectExpr("7L doc_id", "text", "words", "score"))
+    found = [sorted((r.doc_id, r.n_words, sorted(map(tuple, r.matches))) for r in
+                    decontamination.find_matches(rows, items, items_per_pass=n).collect()) for n in (1, 3, 100)]
+    assert found[0] == found[1] == found[2] and len(found[0]) == 2 * len(texts) + 9
 
 
 def test_token_counts_equal_the_library(docs, texts):
