@@ -236,6 +236,16 @@ def test_html(spark):
     assert got == {0: "own 0", 1: "own 1", 2: "own 2", 7: "T & t ab c", 8: ""}
 
 
+@pytest.mark.parametrize("html, lines", [
+    ('<div class="site-content has-sidebar"><p>Own text</p></div><div class="sidebar">Menu</div>', ["Own text"]),
+    ('<article class="post search-result"><p>Own text</article><form class="search">Find</form>', ["Own text"]),
+    ('<table><tr><td class="sidebar"><div>Menu</div><p>More<td><p>Own text</table>', ["Own text"]),
+    ('<ul><li class="menu"><ul><li>Menu</ul></ul><p class="ad">Buy<div>Own text</div>', ["Own text"]),
+])
+def test_html_marks(html, lines):
+    assert html_text.page_lines(html)[0] == lines
+
+
 @pytest.mark.parametrize("partitions", [1, 50])
 def test_html_of_copied_pages(spark, partitions):
     # made-up pages: copies under several addresses, and one that is alone on its host
