@@ -35,6 +35,14 @@ def effective_end(start, end):
     return F.when(end < start, F.add_months(end, 12)).otherwise(end)
 
 
+def request_dates(requests: DataFrame) -> DataFrame:
+    """(request_id, visit_date, day_of_year) for every date behind ``expand_request_days``."""
+    start, end = F.col("start_date"), effective_end(F.col("start_date"), F.col("end_date"))
+    return (requests.filter(start <= end)
+            .select("request_id", F.explode(F.sequence(start, end)).alias("visit_date")).distinct()
+            .withColumn("day_of_year", F.dayofyear("visit_date")))
+
+
 def expand_request_days(requests: DataFrame) -> DataFrame:
     """(request_id, day_of_year) for every distinct day number a request's range covers.
 
@@ -114,9 +122,9 @@ def _with_request_days(freq: DataFrame, request_days: DataFrame,
     return salted_join(freq, request_days, list(keys), ["locality_id", "common_name"])
 
 
-def _best_p(rows: DataFrame, request: str = "request_id") -> DataFrame:
+def _best_p(rows: DataFrame, *request: str) -> DataFrame:
     bound = F.col("wilson_lower_bound")
-    return (rows.groupBy(request, "locality_id", "common_name")
+    return (rows.groupBy(*request, "locality_id", "common_name")
             .agg(F.max(F.when(bound.isNotNull(), F.greatest(bound, F.lit(0.0)))).alias("best_p")))
 
 
@@ -125,7 +133,7 @@ def best_day_probability(freq: DataFrame, request_days: DataFrame) -> DataFrame:
     rows = _with_request_days(
         freq.select("locality_id", "common_name", "day_of_year", "wilson_lower_bound"),
         request_days)
-    return _best_p(rows)
+    return _best_p(rows, "request_id")
 
 
 def distinct_trips(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,21 +161,23 @@ def requests_on(requests: DataFrame, site_days: DataFrame) -> DataFrame:
 
 
 def request_matrix(freq: DataFrame, requests: DataFrame, site_dim: DataFrame,
-                   seen: DataFrame) -> DataFrame:
+                   seen: DataFrame, by_day: bool = False) -> DataFrame:
     """(request_id, locality_id, common_name, p): unseen items at allowed sites, p > 0.
 
     The best day is found once per distinct trip (dates and area).  Only then are the
-    requests attached and the items that each traveller has seen removed.
+    requests attached and the items that each traveller has seen removed.  ``by_day`` gives a
+    ``p`` per ``day_of_year`` instead.
     """
+    day = ["day_of_year"] if by_day else []
     asked, days = distinct_trips(requests)
     areas = site_geo_keys(site_dim).join(asked.select("trip.kind", "trip.value").distinct(),
                                          ["kind", "value"], "left_semi")
     located = (freq.select("locality_id", "common_name", "day_of_year", "wilson_lower_bound")
                .join(areas, "locality_id"))
-    best = _best_p(_with_request_days(located, days, ("day_of_year", "kind", "value")), "trip")
+    best = _best_p(_with_request_days(located, days, ("day_of_year", "kind", "value")), "trip", *day)
     return (best.filter(F.col("best_p") > 0).join(asked, "trip")
             .join(seen.select("request_id", "common_name"), ["request_id", "common_name"], "left_anti")
-            .select("request_id", "locality_id", "common_name", F.col("best_p").alias("p")))
+            .select("request_id", *day, "locality_id", "common_name", F.col("best_p").alias("p")))
 
 
 def week_of_year(day: Column) -> Column:

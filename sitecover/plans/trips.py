@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecover.operators import candidates, coverage, personal, report
+from sitecover.operators import candidates, coverage, day_plan, personal, report
 from sitecover.plans import build
 from sitecover.plans.tables import (
     TripPlan, build_matrix, plan_trips, request_limits, run_frequency_build, run_trip_optimize,
@@ -133,6 +133,15 @@ def best_trip_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.ranked_weeks(requests, coverage.expected_totals(matrix, limits, ["request_id", "week"]))
 
 
+def trip_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which site to visit on which date of each trip, for the most expected new items."""
+    freq, site_dim = build.frequency_and_sites(spark, data_dir)
+    requests = _requests(spark, data_dir)
+    matrix, _ = materialize(candidates.request_matrix(freq, requests, site_dim, _seen(spark, data_dir), by_day=True),
+                            "daily-matrix")
+    return day_plan.plan_visits(matrix, candidates.request_dates(requests), request_limits(requests))
+
+
 def export_seen_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, common_name): seen_lists names plus the requesting user's export names."""
     requests = _requests(spark, data_dir)
