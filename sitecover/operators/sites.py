@@ -57,11 +57,6 @@ def busiest_site_item(dedup: DataFrame) -> DataFrame:
                        F.col("b.common_name").alias("common_name"))
 
 
-def site_item_lookup_for(freq: DataFrame, pick: DataFrame) -> DataFrame:
-    """Frequency rows matching the single (locality, common_name) row of ``pick``."""
-    return freq.join(F.broadcast(pick), ["locality", "common_name"], "left_semi")
-
-
 def best_days_per_site_item(freq: DataFrame) -> DataFrame:
     """Per (site, item) with a non-null bound: the day with the greatest bound.
 

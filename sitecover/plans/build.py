@@ -10,8 +10,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecover.operators import dedup, frequency, sites, staging
+from sitecover.plans.releases import recompute_sites
 from sitecover.plans.tables import read_frequency_table, run_frequency_build
 from sitecover.session import materialize, scratch_path
 from sitecover.sources.files import read_table
@@ -158,15 +160,17 @@ def site_item_lookup(spark: SparkSession, data_dir: str, locality: str | None =
                      common_name: str | None = None) -> DataFrame:
     """Frequency rows of one item at one named site.
 
+    Only the sites of that name are computed, from their rows and those of the parties seen there.
     Without arguments it looks up the most recorded item at the busiest
     locality of the log, as a quick check of a fresh build.
     """
-    freq = frequency_rows(spark, data_dir)
     if locality is None or common_name is None:
-        pick = sites.busiest_site_item(deduplicated(spark, data_dir,
-                                                    ["locality", "common_name"]))
-        return sites.site_item_lookup_for(freq, pick)
-    return sites.site_item_lookup(freq, locality, common_name)
+        locality, common_name = sites.busiest_site_item(
+            deduplicated(spark, data_dir, ["locality", "common_name"])).first()
+    rows = staging.stage_readable(observations(spark, data_dir))
+    named = rows.filter((F.col("locality") == F.lit(locality)) & F.col("locality_id").isNotNull())
+    places, _ = materialize(named.select("locality_id").distinct(), "named-sites")
+    return sites.site_item_lookup(recompute_sites(rows, places), locality, common_name)
 
 
 def best_days_per_site_item(spark: SparkSession, data_dir: str) -> DataFrame:

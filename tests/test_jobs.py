@@ -41,3 +41,12 @@ def test_build_then_optimize_and_rerun(spark, sf001):
     run_frequency_build(spark, log, f"{work}/build")
     run_trip_optimize(spark, f"{work}/build", requests, seen, f"{work}/answers")
     assert sorted(spark.read.parquet(f"{work}/answers/trip_sites").collect()) == sorted(first)
+
+
+def test_lookup_equals_the_whole_table(spark, sf001):
+    got = build.site_item_lookup(spark, sf001)
+    pick = got.select("locality", "common_name").distinct().collect()
+    assert len(pick) == 1
+    whole = build.frequency_rows(spark, sf001).filter(
+        (F.col("locality") == pick[0].locality) & (F.col("common_name") == pick[0].common_name))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
