@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sitecover.llm.word_hashes import (ASCII_NON_ALNUM, hash_ngrams, hash_words, text_slices,
                                        whole_ngrams)
+from sitecover.session import materialize
 
 WINDOW_WORDS = 13
 # Benchmark items whose windows are sent to the executors together; documents pass
@@ -171,9 +172,15 @@ def overlap_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that :func:`overlap_report` marks as contaminated."""
-    bad = overlap_report(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """The documents without those that :func:`overlap_report` marks as contaminated.
+
+    Every row is judged by its own text, also rows without a ``doc_id`` or that share one.
+    """
+    # Row numbers hold only for one reading of the input, so they are written with it.
+    numbered, _ = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    report = overlap_report(numbered.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    bad = report.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return numbered.join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,15 @@ def test_decontamination(spark, docs, texts):
     assert found[0] == found[1] == found[2] and len(found[0]) == 2 * len(texts) + 9
 
 
+def test_contaminated_rows_without_an_own_id(spark):
+    passage, other = (" ".join(f"{word}{i}" for i in range(30)) for word in ("exam", "other"))
+    docs = spark.createDataFrame([(1, passage), (1, other), (None, passage), (None, other), (None, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([("q", passage)], "item_id string, text string")
+    kept = decontamination.remove_contaminated(docs, items).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, other), (None, other), (None, None)], key=repr)
+
+
 def test_token_counts_equal_the_library(docs, texts):
     import sentencepiece
 
