@@ -75,14 +75,13 @@ def request_site_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_within_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites chosen for each request among those near its start point."""
-    freq, site_dim = build.frequency_and_sites(spark, data_dir)
-    site_dim, _ = materialize(site_dim, "sites")
-    requests = read_table(spark, data_dir, "trip_requests")
-    matrix, _ = materialize(trips.build_matrix(freq, site_dim, requests, read_table(spark, data_dir, "seen_lists")),
-                            "matrix")
-    near, _ = materialize(advice.sites_in_reach(matrix, site_dim, read_table(spark, data_dir, "trip_starts")), "reach")
-    cells, _ = materialize(matrix.join(near, ["request_id", "locality_id"], "left_semi"), "matrix")
-    chosen = coverage.with_cumulative(coverage.greedy_select(cells, request_limits(requests)))
+    freq, site_dim = (materialize(table, "build")[0] for table in build.frequency_and_sites(spark, data_dir))
+    requests, seen = (read_table(spark, data_dir, name) for name in ("trip_requests", "seen_lists"))
+    gains, _ = materialize(candidates.candidate_gains(freq, requests, site_dim, seen), "gains")
+    near, _ = materialize(advice.sites_in_reach(gains, site_dim, read_table(spark, data_dir, "trip_starts")), "reach")
+    gains, _ = materialize(gains.join(near, ["request_id", "locality_id"], "left_semi"), "gains")
+    chosen = coverage.with_cumulative(coverage.select_by_bounds(
+        gains, request_limits(requests), lambda places: candidates.matrix_at(freq, requests, places, seen)))
     return (chosen.join(near, ["request_id", "locality_id"])
             .select("request_id", "rank", "locality_id", "distance_km", "marginal_gain", "cumulative_expected"))
 
