@@ -7,6 +7,8 @@ threshold.  The search never lists all pairs:
 * Each set, in hash order, is cut into blocks by position.  Similar sets differ in
   fewer shingles than there are blocks, so at least one block is the same in both.
   An index list holds the sets that share a block; lists of one set are skipped.
+* Each set has an outline, a bit string a twentieth of its size.  Only sets whose outline
+  allows a link within their list are moved and compared in full.
 * The first set of a list leads it.  Sets with the same leader are compared in one
   unit of work, where a set's answers follow from the answers of a highly similar
   set: distances to sets compared before bound the new ones, and sets already in
@@ -25,13 +27,16 @@ from pyspark.sql import functions as F
 from sitecover.llm.components import connected_components
 from sitecover.llm.tables import write_step
 from sitecover.llm.word_hashes import WHITE_SPACE, hash_ngrams, hash_words, mix, text_slices, whole_ngrams
+from sitecover.session import materialize
 
 SHINGLE_BITS = 52  # of a shingle's hash while sets are built; the bits above hold the row
 CLASS_GROWTH = 1.5  # largest over smallest set size in a size class
 SKETCH_BITS = 2048
+OUTLINE_BITS = 256  # of the shortest outline; longer ones have at least a bit per shingle
 UNIT_SETS = 3000  # sets of one leader that a task compares at a time
+BROADCAST_SETS = 2_000_000  # ids of sets to compare, up to which they are broadcast
 
-SETS = "row_id long, doc_id long, n_shingles long, set_id long, shingles binary"
+SETS = "row_id long, doc_id long, n_shingles long, set_id long, shingles binary, outline binary"
 BLOCKS = "block long, set_id long"
 EDGES = "a long, b long"
 
@@ -64,6 +69,40 @@ def _sums(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return total[begin[1:]] - total[begin[:-1]]
 
 
+def outlines(shingles: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """One bit string per set: the parity of its shingles at each place, at least one place per shingle.
+
+    ``shingles`` holds the sets end to end.  Lengths are powers of two, so a string can be folded to half.
+    """
+    places = np.maximum(OUTLINE_BITS, 1 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    begin = np.append(0, np.cumsum(places))
+    at = np.repeat(begin[:-1], size) + (shingles.astype(np.int64) & np.repeat(places - 1, size))
+    bits = np.packbits((np.bincount(at, minlength=begin[-1]) & 1).astype(np.uint8))
+    return [bits[a:b].tobytes() for a, b in zip(begin[:-1] // 8, begin[1:] // 8)]
+
+
+def may_link(size: np.ndarray, outline: list[bytes], percent: int) -> np.ndarray:
+    """Whether each set has another one near enough by outlines, which differ in no more places than the sets."""
+    found = np.zeros(len(size), bool)
+    length = np.array([len(o) for o in outline])
+    for own in np.unique(length):
+        largest = size[length == own].max() * 100 // percent
+        here = np.flatnonzero((length >= own) & (size <= largest))
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(outline[i], np.uint64).reshape(-1, own // 8))
+                         for i in here])
+        shortest = length[here] == own
+        for k in range(len(here)):
+            if found[here[k]]:  # whoever is near it and not found yet looks for itself
+                continue
+            differ = np.bitwise_count(bits ^ bits[k]).sum(axis=1, dtype=np.int64)
+            near = differ <= most_differences(size[here], size[here[k]], percent)
+            near &= shortest | shortest[k]  # two longer ones meet at their full length
+            near[k] = False
+            if near.any():
+                found[here[near]] = found[here[k]] = True
+    return found
+
+
 def _build_sets(width: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -74,10 +113,11 @@ def _build_sets(width: int):
                 set_id = mix(_sums(mix(key), begin) + size.astype(np.uint64)).view(np.int64)
                 kept = (key >> np.uint64(SHINGLE_BITS - 32)).astype("<u4")
                 shingles = [kept[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:])]
+                outline = outlines(kept[begin[0]:begin[-1]], size)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("row_id"), rows.column("doc_id"), pa.array(size, pa.int64()),
-                     pa.array(set_id), pa.array(shingles, pa.binary())],
-                    names=["row_id", "doc_id", "n_shingles", "set_id", "shingles"])
+                     pa.array(set_id), pa.array(shingles, pa.binary()), pa.array(outline, pa.binary())],
+                    names=["row_id", "doc_id", "n_shingles", "set_id", "shingles", "outline"])
     return build
 
 
@@ -208,31 +248,55 @@ def link_unit(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     return links
 
 
+def _units(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[int, list[tuple]]]:
+    """Leader and ``columns`` of each unit's rows, for units of two sets or more; rows come sorted by unit."""
+    unit, rows = None, []
+    for batch in batches:
+        keys = zip(*(batch.column(c).to_pylist() for c in ("leader", "low", "high")))
+        for key, row in zip(keys, zip(*(batch.column(c).to_pylist() for c in columns))):
+            if key != unit:
+                if len(rows) > 1:
+                    yield unit[0], rows
+                unit, rows = key, []
+            rows.append(row)
+    if len(rows) > 1:
+        yield unit[0], rows
+
+
+def _near_sets(percent: int):
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for leader, rows in _units(batches, "set_id", "n_shingles", "outline"):
+            ids, size, outline = zip(*rows)
+            found = np.array(ids)[may_link(np.array(size), outline, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), leader)), pa.array(found)],
+                                             names=["leader", "set_id"])
+    return near
+
+
 def _link_units(percent: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, ids, sets = None, [], []
-
-        def flush() -> pa.RecordBatch:
-            links = link_unit(np.array(ids), sets, percent) if len(ids) > 1 else []
-            return pa.RecordBatch.from_arrays(
+        for _, rows in _units(batches, "set_id", "shingles"):
+            ids, sets = zip(*rows)
+            links = link_unit(np.array(ids), [np.frombuffer(s, "<u4") for s in sets], percent)
+            yield pa.RecordBatch.from_arrays(
                 [pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())],
                 names=["a", "b"])
-
-        for batch in batches:
-            keys = zip(*(batch.column(c).to_pylist() for c in ("leader", "low", "high")))
-            for key, name, shingles in zip(keys, batch.column("set_id").to_pylist(),
-                                           batch.column("shingles").to_pylist()):
-                if key != unit:
-                    if len(ids) > 1:
-                        yield flush()
-                    unit, ids, sets = key, [], []
-                ids.append(name)
-                sets.append(np.frombuffer(shingles, "<u4"))
-        if len(ids) > 1:
-            yield flush()
     return link
 
 
+def _in_units(members: DataFrame, content: DataFrame) -> DataFrame:
+    """The ``content`` of sets dealt by leader; large groups meet block by block."""
+    parts = F.ceil(F.count("*") / UNIT_SETS).cast("int")
+    many = members.groupBy("leader").agg(parts.alias("parts"))
+    return (members.join(many, "leader")
+            .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("leader", "set_id", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"))
+            .join(content, "set_id")
+            .repartition("leader", "low", "high").sortWithinPartitions("leader", "low", "high"))
+
+
 def similar_classes(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """Classes of documents connected by shingle similarity of ``percent`` or more.
 
@@ -256,21 +320,19 @@ def similar_classes(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
         led = write_step(_merge_leaders(led), "shared-blocks")
     members = led.unionByName(led.select("leader", F.col("leader").alias("set_id")).distinct())
 
-    # One stored copy of each set that shares a block; large groups meet block by block.
-    parts = F.ceil(F.count("*") / UNIT_SETS).cast("int")
-    many = members.groupBy("leader").agg(parts.alias("parts"))
+    # One stored copy of each set that shares a block, and in full only where its outline allows a link.
     wanted = members.select("set_id").distinct()
-    one = (sets.where("n_shingles > 0").join(wanted, "set_id", "left_semi")
-           .groupBy("set_id").agg(F.min("row_id").alias("row_id")))
+    one = write_step(sets.where("n_shingles > 0").join(wanted, "set_id", "left_semi")
+                     .groupBy("set_id").agg(F.min("row_id").alias("row_id")), "set-copies")
+    outline = (sets.select("row_id", "n_shingles", "outline").join(one, "row_id")
+               .select("set_id", "n_shingles", "outline"))
+    near = write_step(_in_units(members, outline).mapInArrow(_near_sets(percent), "leader long, set_id long")
+                      .distinct(), "near-sets")
+    one, count = materialize(one.join(near.select("set_id").distinct(), "set_id", "left_semi"), "set-copies")
+    if count <= BROADCAST_SETS:
+        one = F.broadcast(one)
     content = sets.select("row_id", "shingles").join(one, "row_id").select("set_id", "shingles")
-    units = (members.join(many, "leader")
-             .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("leader", "set_id", F.least("own", "other").alias("low"),
-                     F.greatest("own", "other").alias("high")))
-    links = write_step(units.join(content, "set_id")
-             .repartition("leader", "low", "high").sortWithinPartitions("leader", "low", "high")
-             .mapInArrow(_link_units(percent), EDGES), "links")
+    links = write_step(_in_units(near, content).mapInArrow(_link_units(percent), EDGES), "links")
 
     classes = connected_components(links)
     found = (sets.select("doc_id", "n_shingles", "set_id")

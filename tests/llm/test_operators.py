@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,20 @@ def test_similar_classes(docs, empty, texts, width, percent):
     assert jaccard_join.similar_classes(empty, width, percent).count() == 0
 
 
+def test_outlines_find_all_sets_that_may_link():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 32, n, dtype=np.uint32) for n in (1, 30, 250, 250, 260, 900, 5000)]
+    for source in (sets[2], sets[4], sets[5], sets[6]):
+        near = source[:len(source) - len(source) // 10]
+        sets += [near, np.append(source, rng.integers(0, 1 << 32, len(source) // 20, dtype=np.uint32))]
+    order = rng.permutation(len(sets))
+    size = np.array([len(sets[i]) for i in order])
+    outlines = jaccard_join.outlines(np.concatenate([sets[i] for i in order]), size)
+    found = jaccard_join.may_link(size, outlines, 80)
+    assert set(order[found].tolist()) == {2, 4, 5, 6, *range(7, 15)}  # sets without a near copy stay out
+    assert sum(map(len, outlines)) * 10 < 4 * size.sum()
+
+
 def test_repeated_passages(docs, empty, texts):
     seen, want = set(), set()
     for i, text in enumerate(texts):
