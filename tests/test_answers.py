@@ -4,10 +4,10 @@ import datetime as dt
 
 import numpy as np
 
-from sitecover.operators import candidates, coverage, report
-from sitecover.plans import answers
+from sitecover.operators import candidates, coverage, report, travel_weeks
+from sitecover.plans import answers, trips
 from sitecover.plans.releases import refresh_frequency_table
-from sitecover.plans.tables import run_frequency_build, run_trip_optimize
+from sitecover.plans.tables import request_limits, run_frequency_build, run_trip_optimize
 from sitecover.session import scratch_path
 from tests.helpers import observation, observation_log
 from tests.test_greedy import brute_greedy
@@ -121,3 +121,24 @@ def test_best_weeks_against_plain_greedy(spark):
             assert np.isclose(got[request, week].expected_new, totals[-1])
         order = sorted(range(1, 53), key=lambda w: (-round(totals[w - 1], 9), w))
         assert [got[request, w].position for w in order] == list(range(1, 53))
+
+
+def test_weeks_of_shared_areas(spark, sf001):
+    freq, requests, site_dim, seen = trips._inputs(spark, sf001)
+    limits, groups = request_limits(requests), ["request_id", "week"]
+    matrix = candidates.weekly_matrix(freq, requests, site_dim, seen)
+    want = coverage.expected_totals(matrix, limits.join(matrix.select(*groups).distinct(), "request_id"), groups)
+    key = lambda rows: {(r.request_id, r.week): round(r.expected, 9) for r in rows.collect() if r.expected > 0}
+    assert key(travel_weeks.weekly_totals(freq, requests, limits, site_dim, seen)) == key(want) != {}
+
+
+def test_totals_from_the_nearest_sites():
+    rng = np.random.default_rng(8)
+    for near_sites in (1, 3, 50):
+        p = np.round(rng.uniform(0, 0.7, size=(20, 9)) * (rng.uniform(size=(20, 9)) > 0.6), 1)
+        p[:, 0] = 0.1  # every site has an item
+        site, item = np.nonzero(p)
+        chances = travel_weeks.Chances(item, p[site, item], np.searchsorted(site, range(20)), 9)
+        new = np.array([1, 0, 1, 1, 1, 1, 0, 1, 1])
+        for k in (0, 1, 5, 19, 20, 30):
+            assert np.isclose(chances.greedy_total(new, k, near_sites), sum(brute_greedy(p * new, list(range(20)), k)[1]))
