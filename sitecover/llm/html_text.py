@@ -1,10 +1,13 @@
 """Extract the main text of web pages.
 
-Markup settles most lines: what stands in menus, footers, adverts, forms and the like
-goes, and what stands in a page's ``article`` or ``main`` element is its text.  Pages
-without such an element are compared with the different page of the nearest URL on the same
-host: text lines are aligned by longest common subsequence, and shared lines, which the site
-repeats around its articles, are deleted.  Copies of a page on its host share one comparison.
+Every page is compared with the different page of the nearest URL on the same host: text lines
+are aligned by longest common subsequence, and shared lines are what the site repeats.  The
+others are the page's own.  Copies of a page on its host share one comparison.
+
+Markup then corrects what a comparison can't tell.  Menus, footers, adverts, forms and the like
+go even if they differ on every page.  Where a page has ``article`` or ``main`` elements, its
+text is those with lines of its own, whole: an article may quote another.  If none has any, the
+page is a copy with other surroundings, and all of them are its text.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
+from hashlib import blake2b
 from html import unescape
 from os.path import commonprefix
 
@@ -50,10 +54,10 @@ AROUND = re.compile(
     r"(?![a-z])", re.I)
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """Text lines of a page without boilerplate elements, and whether markup names them the main text."""
-    open_, lines, main_lines, buffer = [], [], [], []  # open_: (element, is boilerplate, is main)
-    skipping = inside = at = 0
+def page_lines(html: str) -> tuple[list[str], list[int]]:
+    """Text lines of a page without boilerplate elements, and the number of the main element around each, or 0."""
+    open_, lines, places, buffer = [], [], [], []  # open_: (element, is boilerplate, is main)
+    skipping = inside = mains = at = 0
     folded = html.lower()
 
     def end_line() -> None:
@@ -61,8 +65,7 @@ def page_lines(html: str) -> tuple[list[str], bool]:
             line = " ".join(unescape("".join(buffer)).split())
             if line:
                 lines.append(line)
-                if inside:
-                    main_lines.append(line)
+                places.append(mains if inside else 0)
             buffer.clear()
 
     def close(depth: int) -> None:
@@ -101,14 +104,26 @@ def page_lines(html: str) -> tuple[list[str], bool]:
         if name not in IMPLIED or around:
             open_.append((name, around, main))
             skipping += around
+            mains += main and not inside
             inside += main
     if not skipping:
         buffer.append(html[at:])
     end_line()
-    return (main_lines, True) if main_lines else (lines, False)
+    return lines, places
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def main_text(lines: list[str], places: list[int], shared: Collection[int]) -> str:
+    """The text of a page whose lines at ``shared`` also stand on another page of its site."""
+    shared = set(shared)
+    own = {place for i, place in enumerate(places) if i not in shared}
+    mains = set(places) - {0}
+    if mains:
+        chosen = mains & own or mains
+        return " ".join(line for line, place in zip(lines, places) if place in chosen)
+    return " ".join(line for i, line in enumerate(lines) if i not in shared)
+
+
+def shared_lines(a: Sequence, b: Sequence) -> set[int]:
     """Positions in ``a`` of a longest common subsequence with ``b``."""
     places = defaultdict(list)
     for j, line in enumerate(b):
@@ -133,16 +148,14 @@ def _common_prefix(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([-1 if y is None else len(commonprefix((x, y))) for x, y in zip(a, b)], dtype="int32")
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A code per line instead of its text, so that comparing pages doesn't move them."""
     for batch in batches:
-        for low in range(0, batch.num_rows, 500):
-            part = batch.slice(low, 500)
-            found = [page_lines(html or "") for html in part.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"),
-                 pa.array([" ".join(lines) if known or not lines else None for lines, known in found], pa.string()),
-                 pa.array([None if known or not lines else lines for lines, known in found], pa.list_(pa.string()))],
-                names=["page_id", "url", "text", "lines"])
+        codes = [[int.from_bytes(blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+                  for line in page_lines(html.as_py())[0]] for html in batch.column("html")]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(name) for name in ("host", "path", "page")), pa.array(codes, pa.list_(pa.int64()))],
+            names=["host", "path", "page", "codes"])
 
 
 def _nearest_pages(pages: DataFrame) -> DataFrame:
@@ -175,14 +188,39 @@ def _nearest_pages(pages: DataFrame) -> DataFrame:
             .where("other is not null"))
 
 
-def _delete_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shared = [sorted(shared_lines(own, other)) for own, other in
+                  zip(batch.column("codes").to_pylist(), batch.column("other_codes").to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), batch.column("digest"), pa.array(shared, pa.list_(pa.int32()))],
+            names=["host", "digest", "shared"])
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for lines, other in zip(batch.column("lines").to_pylist(), batch.column("other_lines").to_pylist()):
-            shared = shared_lines(lines, other)
-            texts.append(" ".join(line for i, line in enumerate(lines) if i not in shared))
-        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("digest"), pa.array(texts, pa.string())],
-                                         names=["host", "digest", "own_text"])
+        texts = [main_text(*page_lines(html.as_py() or ""), shared.as_py() or ())
+                 for html, shared in zip(batch.column("html"), batch.column("shared"))]
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                                         names=["page_id", "url", "text"])
+
+
+def repeated_lines(pages: DataFrame) -> DataFrame:
+    """``host``, ``page`` and the positions of its lines ``shared`` with the nearest different page on the host.
+
+    ``pages`` has ``host``, ``path``, ``html`` and ``page``, a digest of it.  Pages that share nothing have no row.
+    """
+    outlines, _ = materialize(
+        pages.where("host is not null and html is not null").select("host", "path", "page", "html")
+        .mapInArrow(_outline, "host string, path string, page string, codes array<long>").where("size(codes) > 0")
+        .select("*", F.sha2(F.array_join(F.col("codes").cast("array<string>"), " "), 256).alias("digest"),
+                F.monotonically_increasing_id().alias("row")), "page-outlines")
+    compared = (_nearest_pages(outlines).join(outlines.select("row", "codes"), "row")
+                .join(outlines.select(F.col("row").alias("other"), F.col("codes").alias("other_codes")), "other")
+                .select("host", "digest", "codes", "other_codes")
+                .mapInArrow(_compare, "host string, digest string, shared array<int>").where("size(shared) > 0"))
+    return (outlines.select("host", "page", "digest").distinct().join(compared, ["host", "digest"])
+            .select("host", "page", "shared"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -190,26 +228,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space in a block is one space, and blocks are
     joined in page order by one space.  A null or empty page has the text ''.  Pages
-    without a URL are not compared with others.
+    without a URL are not compared with others.  Pages are read twice, as writing their lines
+    for the second time would take as much disk as the pages.
     """
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        F.col("html").cast("string").alias("html"))
     address = r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]+)([^?#]*)"
     host = F.lower(F.regexp_extract("url", address, 1))
-    read, _ = materialize(
-        rows.mapInArrow(_read, "page_id long, url string, text string, lines array<string>")
-        .select("*", F.when(host != "", host).alias("host"),
-                F.coalesce(F.regexp_extract("url", address, 2), F.lit("")).alias("path"),
-                F.sha2(F.array_join("lines", "\n"), 256).alias("digest"),  # no line holds a line break
-                F.monotonically_increasing_id().alias("row")), "page-lines")
-    unmarked = read.where("lines is not null")
-    compared = (_nearest_pages(unmarked).join(unmarked.select("row", "lines"), "row")
-                .join(unmarked.select(F.col("row").alias("other"), F.col("lines").alias("other_lines")), "other")
-                .select("host", "digest", "lines", "other_lines")
-                .mapInArrow(_delete_shared, "host string, digest string, own_text string"))
-    own = (unmarked.join(compared, ["host", "digest"], "left")
-           .select("page_id", "url", F.coalesce("own_text", F.array_join("lines", " ")).alias("text")))
-    return read.where("lines is null").select("page_id", "url", "text").unionByName(own)
+    rows = (pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+                         F.col("html").cast("string").alias("html"))
+            .select("*", F.when(host != "", host).alias("host"),
+                    F.coalesce(F.regexp_extract("url", address, 2), F.lit("")).alias("path"),
+                    F.sha2("html", 256).alias("page")))
+    shared, _ = materialize(repeated_lines(rows), "repeated-lines")
+    return (rows.join(shared, ["host", "page"], "left").select("page_id", "url", "html", "shared")
+            .mapInArrow(_extract, "page_id long, url string, text string"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

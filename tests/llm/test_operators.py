@@ -270,6 +270,16 @@ def test_html_marks(html, lines):
     assert html_text.page_lines(html)[0] == lines
 
 
+def test_html_articles_that_a_site_repeats(spark):
+    # made-up pages: a teaser on every page, and one article under two addresses with other surroundings
+    page = "<p>{}</p><article><p>Read this too</article><article><p>Hello<p>own {}</article>"
+    rows = [(0, "http://h.x/a", page.format("one", "a")), (1, "http://h.x/b", page.format("two", "b")),
+            (2, "http://i.x/a", "<p>one</p><article>copied</article>"),
+            (3, "http://i.x/b", "<p>two</p><article>copied</article>")]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {0: "Hello own a", 1: "Hello own b", 2: "copied", 3: "copied"}
+
+
 @pytest.mark.parametrize("partitions", [1, 50])
 def test_html_of_copied_pages(spark, partitions):
     # made-up pages: copies under several addresses, and one that is alone on its host
